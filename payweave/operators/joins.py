@@ -66,7 +66,8 @@ def results_to_assignments(results: DataFrame, assignments: DataFrame, at: str =
 
 def unit_names(org_units: DataFrame, kind: str, lang: str) -> DataFrame:
     """Name versions of one kind of org unit in one language: (unit_id, start, end, name)."""
-    return org_units.where((F.col("unit_kind") == kind) & (F.col("language") == lang)).select(
+    units = org_units.dropDuplicates(["org_unit_id", "unit_kind", "language", "effective_start_date"])
+    return units.where((F.col("unit_kind") == kind) & (F.col("language") == lang)).select(
         F.col("org_unit_id").alias("_uid"),
         F.col("effective_start_date").alias("_us"),
         F.col("effective_end_date").alias("_ue"),

@@ -145,8 +145,10 @@ def journal_balance_lines(t: Tables, period_names: Sequence[str], as_of: dt.date
     asg = distinct_assignments(t.assignments).where(
         (F.col("assignment_type") == "E") & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")
         & (F.col("assignment_status_type") == "ACTIVE") & (F.col("legislation_code") == "GB"))
+    # One pair per (action, assignment): two versions covering the period's start and
+    # end must not double the balance.
     pairs = assignment_versions_covering_period(actions, asg).select(
-        "payroll_rel_action_id", "assignment_id", "period_end_date")
+        "payroll_rel_action_id", "assignment_id", "period_end_date").distinct()
 
     mapping = ledger_mapping_resolution(t.lookups).where(F.col("kind") == "BALANCE")
     lines = _explode_mapping(pairs, mapping)

@@ -151,8 +151,12 @@ def month_over_month_pay_variance_job(spark: SparkSession, base_dir: str, thresh
                          F.col("total").alias("previous_total"))
     j = totals.withColumnRenamed("total", "current_total").join(prev, ["person_id", "element_type_id", "month"])
     cur, pre = F.col("current_total"), F.col("previous_total")
-    thr = F.lit(str(threshold_pct)).cast(T.DecimalType(20, 6)) / 100
-    flagged = j.where((F.abs(cur - pre) > thr * F.abs(pre)) | ((pre == 0) & (cur != 0)))
+    # Both sides share one decimal type: comparing decimal(38,2) with decimal(38,6) widens to a
+    # bounded common type that rounds the finer side and misses changes just above the threshold.
+    cmp_type = T.DecimalType(34, 6)
+    change = (F.abs(cur - pre) * 100).cast(cmp_type)
+    limit = (F.lit(str(threshold_pct)).cast(T.DecimalType(10, 4)) * F.abs(pre)).cast(cmp_type)
+    flagged = j.where((change > limit) | ((pre == 0) & (cur != 0)))
     return flagged.select("person_id", "element_type_id", "month", "previous_total", "current_total",
                           F.when(pre != 0, (cur - pre).cast("double") / F.abs(pre).cast("double") * 100).alias("change_pct"))
 
