@@ -41,3 +41,11 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    path = data_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables")
+    return path
