@@ -316,14 +316,16 @@ def default_balance_feeds(pay_elements: DataFrame, lang: str = params.LANG) -> D
 def period_to_date_balances(results: DataFrame, feeds: DataFrame) -> DataFrame:
     """Period-to-date balance per relationship action from the results that feed each balance.
 
-    Contributions are summed per action, then a running sum over the
-    relationship's actions of the same period (ordered by ``action_seq``, ties
-    included) gives each action's value. Each (relationship, period) group is
-    a handful of actions, so the window stays small.
+    Feeding amounts are summed per (relationship, period, action sequence,
+    balance). Each action of a (relationship, period) gets one marker row per
+    balance fed in that period; markers and sums are stacked and a running sum
+    over the action sequence (range frame, so equal sequences count) gives
+    each marker its value. A (relationship, period) holds a handful of
+    actions, so the window's groups stay small.
     """
     r = distinct_results(results).withColumn("v", parse_amount("result_value"))
     f = feeds.select(F.col("balance_name"), F.col("element_type_id").alias("_fe"),
-                     F.col("input_name").alias("_fi"), F.col("scale").cast("int").alias("scale"))
+                     F.col("input_name").alias("_fi"), F.col("scale").cast("int").alias("scale")).distinct()
     fed = r.where(F.col("v").isNotNull()).join(
         f, (F.col("element_type_id") == F.col("_fe")) & (F.col("input_name") == F.col("_fi")))
     contrib = fed.groupBy("payroll_relationship_id", "time_period_id", "action_seq", "balance_name").agg(
@@ -331,16 +333,17 @@ def period_to_date_balances(results: DataFrame, feeds: DataFrame) -> DataFrame:
     actions = r.select("payroll_rel_action_id", "payroll_relationship_id", "time_period_id",
                        "action_seq").distinct()
     balances = contrib.select("payroll_relationship_id", "time_period_id", "balance_name").distinct()
-    grid = actions.join(balances, ["payroll_relationship_id", "time_period_id"])
-    per_seq = contrib.select("payroll_relationship_id", "time_period_id", "balance_name", "action_seq", "amt", "rows")
-    seqs = grid.select("payroll_relationship_id", "time_period_id", "balance_name", "action_seq").distinct()
-    running = seqs.join(per_seq, ["payroll_relationship_id", "time_period_id", "balance_name", "action_seq"], "left")
+    markers = actions.join(balances, ["payroll_relationship_id", "time_period_id"]).select(
+        "payroll_relationship_id", "time_period_id", "balance_name", "action_seq", "payroll_rel_action_id",
+        F.lit(None).cast(contrib.schema["amt"].dataType).alias("amt"), F.lit(0).cast("bigint").alias("rows"))
+    stacked = contrib.select("payroll_relationship_id", "time_period_id", "balance_name", "action_seq",
+                             F.lit(None).cast("bigint").alias("payroll_rel_action_id"), "amt", "rows"
+                             ).unionByName(markers)
     w = (Window.partitionBy("payroll_relationship_id", "time_period_id", "balance_name").orderBy("action_seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = running.select("payroll_relationship_id", "time_period_id", "balance_name", "action_seq",
-                             F.sum("amt").over(w).alias("value"), F.sum("rows").over(w).alias("fed_rows"))
-    out = grid.join(running, ["payroll_relationship_id", "time_period_id", "balance_name", "action_seq"])
-    return out.where(F.col("fed_rows") > 0).select(
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    running = stacked.select("payroll_rel_action_id", "balance_name", F.sum("amt").over(w).alias("value"),
+                             F.sum("rows").over(w).alias("fed_rows"))
+    return running.where(F.col("payroll_rel_action_id").isNotNull() & (F.col("fed_rows") > 0)).select(
         "payroll_rel_action_id", "balance_name", F.col("value").cast(AMOUNT_TYPE).alias("value"))
 
 
