@@ -33,7 +33,7 @@ SKETCH_ACCURACY = 1000
 
 def pay_units(results: DataFrame) -> DataFrame:
     """Per (person, element, period): sum of numeric Pay Value results of completed actions."""
-    r = distinct_results(results).where((F.col("input_name") == "Pay Value") & (F.col("action_status") == "C"))
+    r = distinct_results(results.where((F.col("input_name") == "Pay Value") & (F.col("action_status") == "C")))
     r = r.withColumn("v", parse_amount("result_value")).where(F.col("v").isNotNull())
     return r.groupBy(*UNIT_KEYS).agg(F.sum("v").alias("amount"))
 

@@ -72,8 +72,8 @@ def lookup_ambiguity_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def email_anomalies_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF) -> DataFrame:
     """Current people without a work e-mail or with several, and work addresses shared by different people."""
     t = Tables(spark, base_dir)
-    pop = distinct_assignments(t.assignments).where(
-        valid_on(as_of) & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")).select(
+    pop = distinct_assignments(t.assignments.where(
+        valid_on(as_of) & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y"))).select(
         "person_id").distinct()
     work = t.emails.where((F.col("email_type") == "W1") & F.col("email_address").isNotNull()).select(
         "person_id", F.lower(F.trim("email_address")).alias("addr")).distinct()
@@ -112,8 +112,8 @@ def standard_postcode(code: F.Column, country: F.Column) -> F.Column:
 
 def address_standardization_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postcodes in one spacing and case, flagging those that changed."""
-    a = Tables(spark, base_dir).addresses.dropDuplicates(["address_id", "effective_start_date"]).where(
-        F.col("postal_code").isNotNull())
+    a = Tables(spark, base_dir).addresses.where(
+        F.col("postal_code").isNotNull()).dropDuplicates(["address_id", "effective_start_date"])
     compact, std = standard_postcode(F.col("postal_code"), F.col("country"))
     a = a.withColumn("_pc", compact).withColumn("postal_code_std", std)
     return a.select("address_id", "effective_start_date", "postal_code", "postal_code_std",
@@ -146,7 +146,7 @@ def history_overlap_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = Tables(spark, base_dir)
     persons = distinct_persons(t.persons)
-    asg = distinct_assignments(t.assignments).where(F.col("effective_latest_change") == "Y")
+    asg = distinct_assignments(t.assignments.where(F.col("effective_latest_change") == "Y"))
     sal = t.salaries.dropDuplicates(["salary_id"])
     adr = t.addresses.dropDuplicates(["address_id", "effective_start_date"])
     return (_overlaps(persons, "persons", ["person_id", "name_type"], "person_id", "name_type",
@@ -173,6 +173,6 @@ def history_gap_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaps between consecutive salary and assignment versions where nothing is in force."""
     t = Tables(spark, base_dir)
     sal = t.salaries.dropDuplicates(["salary_id"])
-    asg = distinct_assignments(t.assignments).where(F.col("effective_latest_change") == "Y")
+    asg = distinct_assignments(t.assignments.where(F.col("effective_latest_change") == "Y"))
     return (_gaps(sal, "salaries", "person_id", "date_from", "date_to")
             .unionByName(_gaps(asg, "assignments", "assignment_id", "effective_start_date", "effective_end_date")))

@@ -50,9 +50,9 @@ def element_groups(pay_elements: DataFrame, prefix: str) -> DataFrame:
 
 
 def _month_results(t: Tables, first: dt.date, last: dt.date, pay_value_only: bool) -> DataFrame:
-    r = distinct_results(t.pay_results).where(
+    r = distinct_results(t.pay_results.where(
         (F.col("period_category") == "E") & (F.col("process_sub_date") >= F.lit(first))
-        & (F.col("process_sub_date") <= F.lit(last)))
+        & (F.col("process_sub_date") <= F.lit(last))))
     if pay_value_only:
         r = r.where(F.col("input_name") == "Pay Value")
     return r
@@ -142,9 +142,9 @@ def benefit_zero_fill(t: Tables, as_of: dt.date, lang: str, item_type: str, pref
         F.lit(c["ItemName"]).cast("string").alias("ItemName"),
         F.lit(c["Type"]).cast("string").alias("Type")) for c in catalogue]).cast(cat_type)
 
-    pop = distinct_assignments(t.assignments).where(
+    pop = distinct_assignments(t.assignments.where(
         valid_on(as_of) & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")
-    ).select("assignment_id", "person_id")
+    )).select("assignment_id", "person_id")
     pairs = pop.select("assignment_id", "person_id", F.explode(cat_col).alias("c")).select(
         "assignment_id", "person_id", "c.*")
 
@@ -236,9 +236,9 @@ def benefit_takeup_by_item_job(spark: SparkSession, base_dir: str, as_of: dt.dat
                                prefix: str = params.BENEFIT_GROUP_PREFIX) -> DataFrame:
     """Share of current employees enrolled in each benefit item."""
     t = Tables(spark, base_dir)
-    heads = distinct_assignments(t.assignments).where(
+    heads = distinct_assignments(t.assignments.where(
         valid_on(as_of) & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")
-        & (F.col("assignment_status_type") == "ACTIVE")).select("person_id").distinct()
+        & (F.col("assignment_status_type") == "ACTIVE"))).select("person_id").distinct()
     headcount = heads.count()
     items = t.lookups.where((F.col("lookup_type") == item_type) & (F.col("language") == lang)).select(
         F.col("lookup_code").alias("ItemExternalID")).distinct()

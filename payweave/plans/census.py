@@ -48,17 +48,17 @@ def census_population(t: Tables, as_of: dt.date, employers: Sequence[str], lang:
     ``e_``, ``s_``, ``ad_``) so the feed can pick what it shows.
     """
     d = lit_date(as_of)
-    persons = distinct_persons(t.persons).where(
+    persons = distinct_persons(t.persons.where(
         valid_on(as_of) & (F.col("name_type") == "GLOBAL") & F.col("system_person_type").isin("EMP", "EX_EMP")
-    )
+    ))
     employer_ids = t.org_units.where(
         (F.col("unit_kind") == "EMPLOYER") & (F.col("language") == lang) & valid_on(as_of)
         & F.col("name").isin(*employers)
     ).select(F.col("org_unit_id").alias("_emp"))
-    asg = distinct_assignments(t.assignments).where(
+    asg = distinct_assignments(t.assignments.where(
         valid_on(as_of) & (F.col("assignment_type") == "E") & (F.col("primary_assignment_flag") == "Y")
         & (F.col("effective_latest_change") == "Y") & F.col("fte_value").isNotNull()
-    )
+    ))
     asg = asg.join(employer_ids, asg["legal_entity_id"] == employer_ids["_emp"], "left_semi")
     sp = t.service_periods.dropDuplicates(["period_of_service_id"])
 
@@ -75,11 +75,11 @@ def census_population(t: Tables, as_of: dt.date, employers: Sequence[str], lang:
     keep = (active & (term.isNull() | (term <= ahead))) | (~active & (term >= back) & (term <= ahead))
     core = core.where(keep)
 
-    emails = t.emails.dropDuplicates(["email_address_id"]).where(F.col("email_type") == "W1")
+    emails = t.emails.where(F.col("email_type") == "W1").dropDuplicates(["email_address_id"])
     e = emails.select([F.col(c).alias(f"e_{c}") for c in emails.columns])
-    sal = t.salaries.dropDuplicates(["salary_id"]).where(valid_on(as_of, "date_from", "date_to"))
+    sal = t.salaries.where(valid_on(as_of, "date_from", "date_to")).dropDuplicates(["salary_id"])
     sa = sal.select([F.col(c).alias(f"s_{c}") for c in sal.columns])
-    adr = t.addresses.dropDuplicates(["address_id", "effective_start_date"]).where(valid_on(as_of))
+    adr = t.addresses.where(valid_on(as_of)).dropDuplicates(["address_id", "effective_start_date"])
     ad = adr.select([F.col(c).alias(f"ad_{c}") for c in adr.columns])
     return (core.join(e, F.col("p_person_id") == F.col("e_person_id"), "left")
             .join(sa, F.col("p_person_id") == F.col("s_person_id"), "left")
@@ -128,9 +128,9 @@ def pay_rate_columns(full_part_time: str, hours: str, days: str, salary: str) ->
 
 
 def census_pay_rates(t: Tables, as_of: dt.date) -> DataFrame:
-    asg = distinct_assignments(t.assignments).where(
-        valid_on(as_of) & (F.col("primary_assignment_flag") == "Y") & (F.col("effective_latest_change") == "Y"))
-    sal = t.salaries.dropDuplicates(["salary_id"]).where(valid_on(as_of, "date_from", "date_to")).select(
+    asg = distinct_assignments(t.assignments.where(
+        valid_on(as_of) & (F.col("primary_assignment_flag") == "Y") & (F.col("effective_latest_change") == "Y")))
+    sal = t.salaries.where(valid_on(as_of, "date_from", "date_to")).dropDuplicates(["salary_id"]).select(
         F.col("person_id").alias("_sp"), "salary_id", "salary_amount")
     j = asg.join(sal, asg["person_id"] == sal["_sp"], "left")
     return j.select("assignment_id", "effective_start_date", "effective_sequence", "salary_id",

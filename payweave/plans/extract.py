@@ -60,7 +60,7 @@ def extract_root_people_job(spark: SparkSession, base_dir: str, as_of: dt.date =
 
 def latest_home_address(addresses: DataFrame) -> DataFrame:
     """Each person's newest-created HOME address rows, ties kept."""
-    home = addresses.dropDuplicates(["address_id", "effective_start_date"]).where(F.col("address_type") == "HOME")
+    home = addresses.where(F.col("address_type") == "HOME").dropDuplicates(["address_id", "effective_start_date"])
     return latest_with_ties(home, ["person_id"], "creation_date")
 
 
@@ -76,8 +76,8 @@ def latest_primary_assignment(assignments: DataFrame, as_of: dt.date) -> DataFra
     The type and end tests apply after the maximum: a newest row of another
     type leaves the person without an assignment.
     """
-    rows = distinct_assignments(assignments).where(
-        (F.col("effective_latest_change") == "Y") & (F.col("primary_flag") == "Y"))
+    rows = distinct_assignments(assignments.where(
+        (F.col("effective_latest_change") == "Y") & (F.col("primary_flag") == "Y")))
     newest = latest_with_ties(rows, ["person_id"], "effective_start_date")
     return newest.where(F.col("assignment_type").isin(*EXTRACT_ASSIGNMENT_TYPES)
                         & (F.col("effective_end_date") >= lit_date(as_of)))
@@ -90,7 +90,7 @@ def latest_primary_assignment_job(spark: SparkSession, base_dir: str, as_of: dt.
 
 
 def _global_persons_on(persons: DataFrame, as_of: dt.date) -> DataFrame:
-    return distinct_persons(persons).where((F.col("name_type") == "GLOBAL") & valid_on(as_of))
+    return distinct_persons(persons.where((F.col("name_type") == "GLOBAL") & valid_on(as_of)))
 
 
 def extract_manager_details(t: Tables, lpa: DataFrame, as_of: dt.date) -> DataFrame:
@@ -99,14 +99,14 @@ def extract_manager_details(t: Tables, lpa: DataFrame, as_of: dt.date) -> DataFr
     ``lpa`` rows keep their own columns; manager columns are added with left
     joins, so a missing manager gives nulls and several matches several rows.
     """
-    mgr_asg = distinct_assignments(t.assignments).where(
-        valid_on(as_of) & (F.col("effective_latest_change") == "Y")).select(
+    mgr_asg = distinct_assignments(t.assignments.where(
+        valid_on(as_of) & (F.col("effective_latest_change") == "Y"))).select(
         F.col("assignment_id").alias("_ma"), F.col("assignment_number").alias("Manager_Assignment_Number"),
         F.col("person_id").alias("_mp"))
     mgr_person = _global_persons_on(t.persons, as_of).select(
         F.col("person_id").alias("_mpp"), F.col("person_number").alias("Manager_Number"),
         first_space_last("first_name", "last_name").alias("Manager_Name"))
-    mgr_email = t.emails.dropDuplicates(["email_address_id"]).where(F.col("email_type") == "W1").select(
+    mgr_email = t.emails.where(F.col("email_type") == "W1").dropDuplicates(["email_address_id"]).select(
         F.col("person_id").alias("_mep"), F.col("email_address").alias("Manager_Email_Address"))
     out = lpa.join(mgr_asg, F.col("manager_assignment_id") == F.col("_ma"), "left")
     out = out.join(mgr_person, F.col("_mp") == F.col("_mpp"), "left")
@@ -125,7 +125,7 @@ def extract_manager_details_job(spark: SparkSession, base_dir: str, as_of: dt.da
 
 def _person_details(persons: DataFrame, as_of: dt.date) -> DataFrame:
     """The GLOBAL row valid on ``as_of`` (latest start among them), else the earliest later one."""
-    g = distinct_persons(persons).where(F.col("name_type") == "GLOBAL")
+    g = distinct_persons(persons.where(F.col("name_type") == "GLOBAL"))
     d = lit_date(as_of)
     valid = valid_on(as_of)
     g = g.where(valid | (F.col("effective_start_date") > d))
@@ -176,7 +176,7 @@ def person_documents_nested(t: Tables, as_of: dt.date, lang: str) -> DataFrame:
 
     postal = latest_home_address(t.addresses).groupBy("person_id").agg(
         _sorted_list(F.struct(F.col("postal_code").alias("Personal_Postal_Code"))).alias("Postal"))
-    email = t.emails.dropDuplicates(["email_address_id"]).where(F.col("email_type") == "W1").groupBy(
+    email = t.emails.where(F.col("email_type") == "W1").dropDuplicates(["email_address_id"]).groupBy(
         "person_id").agg(_sorted_list(F.struct(F.col("email_address").alias("Work_Email_Address"))).alias("Email"))
     types = t.persons.where(F.col("effective_end_date") >= lit_date(as_of)).select(
         "person_id", "system_person_type").distinct().groupBy("person_id").agg(

@@ -109,8 +109,8 @@ def assignment_versions_covering_period_job(spark: SparkSession, base_dir: str)
     t = Tables(spark, base_dir)
     actions = t.pay_results.select("payroll_rel_action_id", "person_id", "period_start_date",
                                    "period_end_date").distinct()
-    asg = distinct_assignments(t.assignments).where(
-        (F.col("effective_latest_change") == "Y") & (F.col("primary_flag") == "Y"))
+    asg = distinct_assignments(t.assignments.where(
+        (F.col("effective_latest_change") == "Y") & (F.col("primary_flag") == "Y")))
     return assignment_versions_covering_period(actions, asg).select(
         "payroll_rel_action_id", "assignment_id", "effective_start_date", "effective_sequence",
         "covers_start", "covers_end")
@@ -142,9 +142,9 @@ def journal_balance_lines(t: Tables, period_names: Sequence[str], as_of: dt.date
     living = t.persons.where(valid_on(as_of)).select(F.col("person_id").alias("_pp")).distinct()
     actions = actions.join(living, F.col("person_id") == F.col("_pp"), "left_semi")
 
-    asg = distinct_assignments(t.assignments).where(
+    asg = distinct_assignments(t.assignments.where(
         (F.col("assignment_type") == "E") & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")
-        & (F.col("assignment_status_type") == "ACTIVE") & (F.col("legislation_code") == "GB"))
+        & (F.col("assignment_status_type") == "ACTIVE") & (F.col("legislation_code") == "GB")))
     # One pair per (action, assignment): two versions covering the period's start and
     # end must not double the balance.
     pairs = assignment_versions_covering_period(actions, asg).select(
@@ -153,10 +153,10 @@ def journal_balance_lines(t: Tables, period_names: Sequence[str], as_of: dt.date
     mapping = ledger_mapping_resolution(t.lookups).where(F.col("kind") == "BALANCE")
     lines = _explode_mapping(pairs, mapping)
 
-    bal = t.balances.dropDuplicates(
-        ["assignment_id", "balance_dimension_id", "balance_type_id", "payroll_rel_action_id"]).where(
+    bal = t.balances.where(
         (F.col("dimension_name") == "_REL_PTD") & (F.col("legislation_code") == "GB")
-        & (F.col("balance_value") != 0))
+        & (F.col("balance_value") != 0)).dropDuplicates(
+        ["assignment_id", "balance_dimension_id", "balance_type_id", "payroll_rel_action_id"])
     sums = bal.groupBy(F.col("payroll_rel_action_id").alias("_ba"), F.col("assignment_id").alias("_bs"),
                        F.col("balance_name").alias("_bn")).agg(F.sum("balance_value").alias("_v"))
     valued = lines.join(sums, (F.col("payroll_rel_action_id") == F.col("_ba"))
@@ -173,9 +173,9 @@ def journal_balance_lines_job(spark: SparkSession, base_dir: str,
 
 def eligible_element_results(t: Tables, period_names: Sequence[str]) -> DataFrame:
     """Distinct results the element branch journals: monthly, bound periods, no retro, journal inputs."""
-    return distinct_results(t.pay_results).where(
+    return distinct_results(t.pay_results.where(
         (F.col("period_category") == "E") & F.col("period_name").isin(*period_names)
-        & F.col("retro_component_id").isNull() & F.col("input_name").isin(*JOURNAL_INPUTS))
+        & F.col("retro_component_id").isNull() & F.col("input_name").isin(*JOURNAL_INPUTS)))
 
 
 def element_names_on(results: DataFrame, pay_elements: DataFrame, lang: str) -> DataFrame:

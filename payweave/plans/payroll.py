@@ -109,7 +109,7 @@ def results_to_assignments_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pay_values(t: Tables, completed: bool = True, monthly: bool = False) -> DataFrame:
-    r = distinct_results(t.pay_results).where(F.col("input_name") == "Pay Value")
+    r = distinct_results(t.pay_results.where(F.col("input_name") == "Pay Value"))
     if completed:
         r = r.where(F.col("action_status") == "C")
     if monthly:
@@ -164,8 +164,8 @@ def month_over_month_pay_variance_job(spark: SparkSession, base_dir: str, thresh
 def retro_adjustments_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retroactive adjustments per period, element and retro component."""
     t = Tables(spark, base_dir)
-    r = distinct_results(t.pay_results).where(
-        F.col("retro_component_id").isNotNull() & (F.col("input_name") == "Pay Value")).withColumn(
+    r = distinct_results(t.pay_results.where(
+        F.col("retro_component_id").isNotNull() & (F.col("input_name") == "Pay Value"))).withColumn(
         "v", parse_amount("result_value"))
     return r.groupBy("time_period_id", "element_type_id", "retro_component_id").agg(
         F.count("*").alias("result_rows"), F.countDistinct("person_id").alias("persons"),
@@ -208,12 +208,12 @@ def result_values_wide_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _position_entries(t: Tables, as_of: dt.date) -> DataFrame:
-    asg = distinct_assignments(t.assignments).where(
+    asg = distinct_assignments(t.assignments.where(
         valid_on(as_of) & (F.col("assignment_type") == "E") & (F.col("primary_flag") == "Y")
-        & (F.col("effective_latest_change") == "Y") & (F.col("assignment_status_type") == "ACTIVE")).select(
+        & (F.col("effective_latest_change") == "Y") & (F.col("assignment_status_type") == "ACTIVE"))).select(
         "person_id", "position_id")
-    sal = t.salaries.dropDuplicates(["salary_id"]).where(
-        valid_on(as_of, "date_from", "date_to") & F.col("salary_amount").isNotNull()).select(
+    sal = t.salaries.where(
+        valid_on(as_of, "date_from", "date_to") & F.col("salary_amount").isNotNull()).dropDuplicates(["salary_id"]).select(
         F.col("person_id").alias("_sp"), "salary_amount")
     return asg.join(sal, F.col("person_id") == F.col("_sp")).select("position_id", "salary_amount")
 
@@ -273,7 +273,7 @@ def approx_distinct_people_per_element_job(spark: SparkSession, base_dir: str, r
 def gross_to_net_reconciliation_job(spark: SparkSession, base_dir: str, lang: str = params.LANG) -> DataFrame:
     """Earnings minus deductions against reported net pay per completed action."""
     t = Tables(spark, base_dir)
-    r = distinct_results(t.pay_results).where(F.col("action_status") == "C").withColumn(
+    r = distinct_results(t.pay_results.where(F.col("action_status") == "C")).withColumn(
         "v", parse_amount("result_value"))
     cls = t.pay_elements.where(F.col("language") == lang).groupBy(F.col("element_type_id").alias("_el")).agg(
         F.max("classification_name").alias("_cls"))
@@ -370,7 +370,7 @@ def duplicate_result_rows_audit_job(spark: SparkSession, base_dir: str) -> DataF
 
 def unparseable_result_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null, blank and unparseable values per element and input (reference text excluded)."""
-    r = distinct_results(Tables(spark, base_dir).pay_results).where(F.col("input_name") != TEXT_INPUT)
+    r = distinct_results(Tables(spark, base_dir).pay_results.where(F.col("input_name") != TEXT_INPUT))
     v = F.col("result_value")
     g = r.groupBy("element_type_id", "input_name").agg(
         F.count(F.when(v.isNull(), 1)).alias("null_rows"),

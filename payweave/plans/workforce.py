@@ -17,9 +17,9 @@ from payweave.sources.tables import Tables
 
 
 def _active_employee_rows(assignments: DataFrame) -> DataFrame:
-    return distinct_assignments(assignments).where(
+    return distinct_assignments(assignments.where(
         (F.col("assignment_type") == "E") & (F.col("primary_flag") == "Y")
-        & (F.col("effective_latest_change") == "Y") & (F.col("assignment_status_type") == "ACTIVE"))
+        & (F.col("effective_latest_change") == "Y") & (F.col("assignment_status_type") == "ACTIVE")))
 
 
 def headcount_by_month_job(spark: SparkSession, base_dir: str, month_from: dt.date = params.MONTH_FROM,
@@ -114,9 +114,9 @@ def salary_history_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def span_of_control_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF) -> DataFrame:
     """Direct reports per manager assignment on a date."""
-    a = distinct_assignments(Tables(spark, base_dir).assignments).where(
+    a = distinct_assignments(Tables(spark, base_dir).assignments.where(
         valid_on(as_of) & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")
-        & (F.col("assignment_status_type") == "ACTIVE") & F.col("manager_assignment_id").isNotNull())
+        & (F.col("assignment_status_type") == "ACTIVE") & F.col("manager_assignment_id").isNotNull()))
     return a.groupBy("manager_assignment_id").agg(F.countDistinct("assignment_id").alias("direct_reports"))
 
 
@@ -125,11 +125,11 @@ def gender_pay_gap_job(spark: SparkSession, base_dir: str, as_of: dt.date = para
     t = Tables(spark, base_dir)
     asg = _active_employee_rows(t.assignments).where(valid_on(as_of) & (F.col("normal_hours") > 0)).select(
         "person_id", "assignment_id", "legal_entity_id", "normal_hours").distinct()
-    sal = t.salaries.dropDuplicates(["salary_id"]).where(
-        valid_on(as_of, "date_from", "date_to") & F.col("salary_amount").isNotNull()).select(
+    sal = t.salaries.where(
+        valid_on(as_of, "date_from", "date_to") & F.col("salary_amount").isNotNull()).dropDuplicates(["salary_id"]).select(
         F.col("person_id").alias("_sp"), "salary_amount")
-    sex = distinct_persons(t.persons).where(
-        (F.col("name_type") == "GLOBAL") & valid_on(as_of) & F.col("sex").isin("M", "F")).select(
+    sex = distinct_persons(t.persons.where(
+        (F.col("name_type") == "GLOBAL") & valid_on(as_of) & F.col("sex").isin("M", "F"))).select(
         F.col("person_id").alias("_pp"), "sex")
     e = asg.join(sal, F.col("person_id") == F.col("_sp")).join(sex, F.col("person_id") == F.col("_pp"))
     e = e.withColumn("hourly", F.col("salary_amount").cast("double") / (F.col("normal_hours").cast("double") * 52))
@@ -170,7 +170,7 @@ def assignment_daily_history_job(spark: SparkSession, base_dir: str) -> DataFram
     after the previous row ends with the same tracked attributes (null-safe);
     islands are numbered by a running sum and collapsed with one aggregate.
     """
-    a = distinct_assignments(Tables(spark, base_dir).assignments).where(F.col("effective_latest_change") == "Y")
+    a = distinct_assignments(Tables(spark, base_dir).assignments.where(F.col("effective_latest_change") == "Y"))
     a = a.select("assignment_id", "effective_start_date", "effective_sequence", "effective_end_date", *TRACKED)
     daily = latest_version(a, ["assignment_id", "effective_start_date"], ["effective_sequence"])
     w = Window.partitionBy("assignment_id").orderBy("effective_start_date")
