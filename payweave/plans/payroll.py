@@ -391,3 +391,40 @@ def late_payroll_results_job(spark: SparkSession, base_dir: str, lag_days: int =
     r = late_flags(distinct_results(Tables(spark, base_dir).pay_results), lag_days).where("is_late")
     return r.groupBy("time_period_id", "element_type_id").agg(
         F.count("*").alias("late_rows"), F.max("delay_days").cast("int").alias("max_delay_days"))
+
+
+def payroll_cost_by_location_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly completed payroll cost per work location of the assignment each result applies to."""
+    t = Tables(spark, base_dir)
+    r = _pay_values(t, monthly=True).select("run_result_id", "input_name", "payroll_relationship_id",
+                                            "assignment_id", "process_sub_date", "period_start_date",
+                                            "person_id", "v")
+    m = results_to_assignments(r, distinct_assignments(t.assignments), asg_cols=("assignment_id", "location_id"))
+    return m.groupBy(F.trunc("period_start_date", "MM").alias("month"),
+                     F.col("asg_location_id").alias("location_id")).agg(
+        F.countDistinct("person_id").alias("persons"), F.sum("v").cast(TOTAL).alias("total"))
+
+
+def leaver_pay_after_termination_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed Pay Value results for periods starting after the assignment's service period ended.
+
+    Each result is resolved to the assignment it applies to on its submission
+    date; when that assignment's period of service has an actual termination
+    date before the pay period starts, the payment went to a leaver (a likely
+    overpayment). One row per (pay period, element) with such results.
+    """
+    t = Tables(spark, base_dir)
+    r = _pay_values(t).select("run_result_id", "input_name", "payroll_relationship_id", "assignment_id",
+                              "process_sub_date", "period_start_date", "time_period_id", "element_type_id",
+                              "person_id", "v")
+    m = results_to_assignments(r, distinct_assignments(t.assignments),
+                               asg_cols=("assignment_id", "period_of_service_id"))
+    sp = t.service_periods.dropDuplicates(["period_of_service_id"]).select(
+        F.col("period_of_service_id").alias("_pos"), F.col("actual_termination_date").alias("_term"))
+    late = m.join(sp, F.col("asg_period_of_service_id") == F.col("_pos")).where(
+        F.col("_term") < F.col("period_start_date"))
+    # A wildcard result can match several assignments of one leaver; count each result once.
+    once = late.dropDuplicates(["run_result_id", "input_name"])
+    return once.groupBy("time_period_id", "element_type_id").agg(
+        F.count("*").alias("result_rows"), F.countDistinct("person_id").alias("persons"),
+        F.sum("v").cast(TOTAL).alias("total"))
