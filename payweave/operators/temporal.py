@@ -61,3 +61,35 @@ def assignments_as_of(assignments: DataFrame, d: dt.date | str) -> DataFrame:
 def interval_overlap_days(s1: Column, e1: Column, s2: Column, e2: Column) -> Column:
     """Days shared by two closed intervals (inclusive); <= 0 when disjoint."""
     return F.datediff(F.least(e1, e2), F.greatest(s1, s2)) + 1
+
+
+def overlapping_pairs(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Unordered pairs of different rows of one entity whose closed intervals share a day.
+
+    A pair of overlapping intervals always overlaps on the later start date.
+    So each row is expanded onto the calendar years it covers (clamped at the
+    latest start in the data, which bounds the expansion by the calendar span,
+    not by the data size) and joined on (entity, year) with rows *starting* in
+    that year. Only rows whose intervals can meet are compared, instead of
+    every pair of rows of an entity, and each overlapping pair is found once,
+    in the year of its later start. Keys compare null-safe.
+
+    Returns ``a_<key>`` / ``b_<key>`` columns, ``a_row`` / ``b_row`` (the full
+    rows as structs) and ``a_s, a_e, b_s, b_e``, with ``a`` the earlier start
+    (ties broken by the row struct).
+    """
+    rows = df.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(start).alias("_s"), F.col(end).alias("_e"),
+                     F.struct(*df.columns).alias("_row"))
+    horizon = rows.agg(F.max("_s")).first()[0]
+    if horizon is None:
+        horizon = dt.date(1900, 1, 1)
+    last = F.least(F.col("_e"), F.lit(horizon))
+    years = F.sequence(F.year("_s"), F.greatest(F.year(last), F.year("_s")))
+    a = rows.select(*[F.col(f"_k_{k}").alias(f"a_{k}") for k in keys], F.col("_s").alias("a_s"),
+                    F.col("_e").alias("a_e"), F.col("_row").alias("a_row"), F.explode(years).alias("_y"))
+    b = rows.select(*[F.col(f"_k_{k}").alias(f"b_{k}") for k in keys], F.col("_s").alias("b_s"),
+                    F.col("_e").alias("b_e"), F.col("_row").alias("b_row"), F.year("_s").alias("_yb"))
+    cond = [F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}")) for k in keys] + [F.col("_y") == F.col("_yb")]
+    later = (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & (F.col("a_row") < F.col("b_row")))
+    j = a.join(b, cond + [F.col("b_s") <= F.col("a_e")]).where(later)
+    return j.drop("_y", "_yb")

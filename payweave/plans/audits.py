@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payweave.functions.dates import valid_on
 from payweave.functions.text import normalise_name
-from payweave.operators.temporal import interval_overlap_days
+from payweave.operators.temporal import interval_overlap_days, overlapping_pairs
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments, distinct_persons
 from payweave.sources.tables import Tables
@@ -122,15 +122,7 @@ def address_standardization_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def _overlaps(df: DataFrame, table: str, keys: list[str], entity: str, detail: str | None, start: str,
               end: str) -> DataFrame:
-    rows = df.select(*keys, F.col(start).alias("_s"), F.col(end).alias("_e"),
-                     F.struct(*df.columns).alias("_row"))
-    a = rows.select(*[F.col(k).alias(f"a_{k}") for k in keys], F.col("_s").alias("a_s"), F.col("_e").alias("a_e"),
-                    F.col("_row").alias("a_row"))
-    b = rows.select(*[F.col(k).alias(f"b_{k}") for k in keys], F.col("_s").alias("b_s"), F.col("_e").alias("b_e"),
-                    F.col("_row").alias("b_row"))
-    cond = [F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}")) for k in keys]
-    ordered = (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & (F.col("a_row") < F.col("b_row")))
-    j = a.join(b, cond + [F.col("a_s") <= F.col("b_e"), F.col("b_s") <= F.col("a_e")]).where(ordered)
+    j = overlapping_pairs(df, keys, start, end)
     return j.select(
         F.lit(table).alias("table_name"), F.col(f"a_{entity}").cast("bigint").alias("entity_id"),
         (F.col(f"a_{detail}") if detail else F.lit(None)).cast("string").alias("detail"),
@@ -141,8 +133,9 @@ def _overlaps(df: DataFrame, table: str, keys: list[str], entity: str, detail: s
 def history_overlap_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of versions of one entity whose validity intervals share a day.
 
-    Self-joins keep the entity key as the equality and put the interval test
-    in the residual, so only versions of the same entity are compared.
+    Versions meet only within the entity and the calendar year of the later
+    start (see ``overlapping_pairs``), so a long history is never compared
+    pair by pair.
     """
     t = Tables(spark, base_dir)
     persons = distinct_persons(t.persons)

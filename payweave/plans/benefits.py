@@ -18,6 +18,7 @@ from payweave.functions.dates import in_month_of, month_bounds, valid_on
 from payweave.functions.numbers import minimal_text, parse_amount
 from payweave.operators.joins import distinct_results, results_to_assignments
 from payweave.operators.temporal import as_of as valid_as_of
+from payweave.operators.temporal import overlapping_pairs
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
 from payweave.sources.tables import Tables
@@ -258,20 +259,20 @@ def benefit_takeup_by_item_job(spark: SparkSession, base_dir: str, as_of: dt.dat
 
 
 def concurrent_entries_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Overlapping element entries of the same person and element (they double unguarded costs)."""
+    """Overlapping element entries of the same person and element (they double unguarded costs).
+
+    Entry versions are paired with the calendar-year bucketed interval join of
+    ``overlapping_pairs``, then ordered by entry id.
+    """
     t = Tables(spark, base_dir)
     e = t.element_entries.dropDuplicates(["element_entry_id", "effective_start_date"]).select(
         "element_entry_id", "person_id", "element_type_id", "effective_start_date", "effective_end_date")
-    a = e.select([F.col(c).alias(f"a_{c}") for c in e.columns])
-    b = e.select([F.col(c).alias(f"b_{c}") for c in e.columns])
-    j = a.join(b, (F.col("a_person_id") == F.col("b_person_id"))
-               & (F.col("a_element_type_id") == F.col("b_element_type_id"))
-               & (F.col("a_element_entry_id") < F.col("b_element_entry_id"))
-               & (F.col("a_effective_start_date") <= F.col("b_effective_end_date"))
-               & (F.col("b_effective_start_date") <= F.col("a_effective_end_date")))
-    start = F.greatest("a_effective_start_date", "b_effective_start_date")
-    end = F.least("a_effective_end_date", "b_effective_end_date")
+    j = overlapping_pairs(e, ["person_id", "element_type_id"], "effective_start_date", "effective_end_date")
+    j = j.where(F.col("a_row.element_entry_id") != F.col("b_row.element_entry_id"))
+    ida, idb = F.col("a_row.element_entry_id"), F.col("b_row.element_entry_id")
+    start = F.greatest("a_s", "b_s")
+    end = F.least("a_e", "b_e")
     return j.select(F.col("a_person_id").alias("person_id"), F.col("a_element_type_id").alias("element_type_id"),
-                    F.col("a_element_entry_id").alias("entry_id_1"), F.col("b_element_entry_id").alias("entry_id_2"),
+                    F.least(ida, idb).alias("entry_id_1"), F.greatest(ida, idb).alias("entry_id_2"),
                     start.alias("overlap_start"), end.alias("overlap_end"),
                     (F.datediff(end, start) + 1).cast("int").alias("overlap_days"))
