@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from payweave.functions.dates import valid_on
 from payweave.functions.numbers import AMOUNT_PATTERN, AMOUNT_TYPE, is_blank, parse_amount
 from payweave.operators.joins import distinct_results, results_to_assignments
+from payweave.operators.quantiles import kth_values, nearest_rank
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
 from payweave.sources.tables import HR_TABLES, SCHEMAS, Tables, blank_to_null, read_table
@@ -221,25 +222,16 @@ def _position_entries(t: Tables, as_of: dt.date) -> DataFrame:
 def pay_percentiles_by_position_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF) -> DataFrame:
     """Exact nearest-rank salary percentiles (10th, 50th, 90th) per position.
 
-    Entries are first counted per (position, salary) with a map-side
-    combine; the running count then runs over distinct salary values of a
-    position, and the X-th percentile is the first value whose running count
-    reaches ``ceil(X * n / 100)`` (integer arithmetic, no float rounding).
+    The X-th percentile is the smallest entry with at least ``ceil(X * n / 100)``
+    entries at or below it, selected with ``kth_values``: a sketch brackets the
+    rank and only the few salaries inside the bracket are ordered, so a
+    position holding a large share of employees never lands in one task.
     """
     e = _position_entries(Tables(spark, base_dir), as_of)
-    counts = e.groupBy("position_id", "salary_amount").agg(F.count("*").alias("c"))
-    w = Window.partitionBy("position_id").orderBy("salary_amount").rowsBetween(Window.unboundedPreceding, 0)
-    wn = Window.partitionBy("position_id")
-    cum = counts.select("position_id", "salary_amount", F.sum("c").over(w).alias("cum"),
-                        F.sum("c").over(wn).alias("n"))
-
-    def rank_of(x: int):
-        return ((F.col("n") * x + 99) / 100).cast("bigint")
-
-    def pick(x: int):
-        return F.min(F.when(F.col("cum") >= rank_of(x), F.col("salary_amount"))).cast(MONEY).alias(f"p{x}")
-
-    return cum.groupBy("position_id").agg(F.max("n").alias("n"), pick(10), pick(50), pick(90))
+    out = kth_values(e, ["position_id"], "salary_amount",
+                     {"p10": nearest_rank(10), "p50": nearest_rank(50), "p90": nearest_rank(90)})
+    return out.select("position_id", F.col("n").cast("bigint").alias("n"),
+                      *[F.col(c).cast(MONEY).alias(c) for c in ("p10", "p50", "p90")])
 
 
 def approx_pay_percentiles_by_position_job(spark: SparkSession, base_dir: str,

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from payweave.functions.dates import lit_date, month_bounds, valid_on
 from payweave.operators.joins import attach_unit_name
+from payweave.operators.quantiles import kth_values
 from payweave.operators.temporal import latest_version
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments, distinct_persons
@@ -137,9 +138,15 @@ def gender_pay_gap_job(spark: SparkSession, base_dir: str, as_of: dt.date = para
         F.count(F.when(F.col("sex") == "M", 1)).alias("n_male"),
         F.count(F.when(F.col("sex") == "F", 1)).alias("n_female"),
         F.avg(F.when(F.col("sex") == "M", F.col("hourly"))).alias("_mm"),
-        F.avg(F.when(F.col("sex") == "F", F.col("hourly"))).alias("_mf"),
-        F.median(F.when(F.col("sex") == "M", F.col("hourly"))).alias("_dm"),
-        F.median(F.when(F.col("sex") == "F", F.col("hourly"))).alias("_df"))
+        F.avg(F.when(F.col("sex") == "F", F.col("hourly"))).alias("_mf"))
+    # Exact medians without holding an employer's entries in one task: the two middle ranks.
+    mid = kth_values(e, ["legal_entity_id", "sex"], "hourly",
+                     {"lo": (0.5, lambda n: ((n + 1) / 2).cast("bigint")),
+                      "hi": (0.5, lambda n: (n / 2).cast("bigint") + 1)})
+    med = mid.groupBy("legal_entity_id").agg(
+        F.max(F.when(F.col("sex") == "M", (F.col("lo") + F.col("hi")) / 2)).alias("_dm"),
+        F.max(F.when(F.col("sex") == "F", (F.col("lo") + F.col("hi")) / 2)).alias("_df"))
+    g = g.join(med, "legal_entity_id", "left")
     ok = (F.col("n_male") > 0) & (F.col("n_female") > 0)
     return g.select("legal_entity_id", "n_male", "n_female",
                     F.when(ok, (F.col("_mm") - F.col("_mf")) / F.col("_mm") * 100).alias("mean_gap_pct"),
