@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payweave.functions.dates import valid_on
 
 
 def distinct_results(pay_results: DataFrame) -> DataFrame:
