@@ -1,5 +1,6 @@
 -- One document per extracted person on 2025-03-14 (language US): person fields, Asg lists (one position per latest
 -- primary assignment row and manager match, with service-period hire data), home postcodes, W1 e-mails, person types.
+-- Lists are ordered field by field with nulls first, the order the job's sorted child lists have.
 WITH roots AS (
   SELECT DISTINCT person_id FROM persons
   WHERE person_id IN (SELECT person_id FROM persons WHERE system_person_type IN ('EMP', 'CWK', 'PWK', 'EX_EMP'))
@@ -47,26 +48,27 @@ pos_rows AS (
     AND greatest(DATE '2025-03-14', l.effective_start_date) BETWEEN lo.effective_start_date AND lo.effective_end_date
   LEFT JOIN (SELECT DISTINCT * FROM service_periods) sp ON sp.period_of_service_id = l.period_of_service_id
 ), asg AS (
-  SELECT person_id, list(business_function) AS Business_Function, list(position_name) AS Position_Name,
-         list(department_name) AS Department_Name, list(organization_id) AS Department_ID,
-         list(location_name) AS Location_Name, list(position_id) AS Position_ID, list(location_id) AS Location_ID,
-         list(mgr_email) AS Manager_Email_Address, list(mgr_name) AS Manager_Name, list(mgr_number) AS Manager_Number,
-         list(assignment_number) AS Person_Assignment_Number,
-         list(contact_after_leaving) AS Contact_Following_End_of_Employment,
-         list(effective_start_date) AS Effective_Start_Date, list(mgr_asg_number) AS Manager_Assignment_Number,
-         list(date_start) AS Hire_Date, list(actual_termination_date) AS Termination_Date,
-         list(last_working_date) AS Last_day_in_the_office
+  SELECT person_id, list(business_function ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Business_Function, list(position_name ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Position_Name,
+         list(department_name ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Department_Name, list(organization_id ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Department_ID,
+         list(location_name ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Location_Name, list(position_id ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Position_ID, list(location_id ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Location_ID,
+         list(mgr_email ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Manager_Email_Address, list(mgr_name ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Manager_Name, list(mgr_number ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Manager_Number,
+         list(assignment_number ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Person_Assignment_Number,
+         list(contact_after_leaving ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Contact_Following_End_of_Employment,
+         list(effective_start_date ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Effective_Start_Date, list(mgr_asg_number ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Manager_Assignment_Number,
+         list(date_start ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Hire_Date, list(actual_termination_date ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Termination_Date,
+         list(last_working_date ORDER BY business_function NULLS FIRST, position_name NULLS FIRST, department_name NULLS FIRST, organization_id NULLS FIRST, location_name NULLS FIRST, position_id NULLS FIRST, location_id NULLS FIRST, mgr_email NULLS FIRST, mgr_name NULLS FIRST, mgr_number NULLS FIRST, assignment_number NULLS FIRST, effective_start_date NULLS FIRST, mgr_asg_number NULLS FIRST, contact_after_leaving NULLS FIRST, date_start NULLS FIRST, actual_termination_date NULLS FIRST, last_working_date NULLS FIRST) AS Last_day_in_the_office
   FROM pos_rows GROUP BY person_id
 ), home AS (SELECT DISTINCT * FROM addresses WHERE address_type = 'HOME'),
 postal AS (
-  SELECT person_id, list(postal_code) AS Personal_Postal_Code FROM home h
+  SELECT person_id, list(postal_code ORDER BY postal_code NULLS FIRST) AS Personal_Postal_Code FROM home h
   WHERE creation_date = (SELECT max(h2.creation_date) FROM home h2 WHERE h2.person_id = h.person_id)
   GROUP BY person_id
 ), mail AS (
-  SELECT person_id, list(email_address) AS Work_Email_Address FROM (SELECT DISTINCT * FROM emails)
+  SELECT person_id, list(email_address ORDER BY email_address NULLS FIRST) AS Work_Email_Address
+  FROM (SELECT DISTINCT * FROM emails)
   WHERE email_type = 'W1' GROUP BY person_id
 ), types AS (
-  SELECT person_id, list(DISTINCT system_person_type) AS Person_Type FROM persons
+  SELECT person_id, list(DISTINCT system_person_type ORDER BY system_person_type) AS Person_Type FROM persons
   WHERE effective_end_date >= DATE '2025-03-14' GROUP BY person_id
 )
 SELECT r.person_id, det.person_number AS Person_Number, det.title AS Title, det.first_name AS First_Name,
