@@ -21,6 +21,7 @@ from payweave.operators.temporal import as_of as valid_as_of
 from payweave.operators.temporal import overlapping_pairs
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
+from payweave.session import AUTO, resolve_output
 from payweave.sources.tables import Tables
 
 COST_KEYS = ("EmployeeNumber", "CategoryKey", "ItemExternalID", "ItemName", "Type")
@@ -189,12 +190,17 @@ def benefit_costs_monthly(t: Tables, as_of: dt.date, lang: str, item_type: str,
 def benefit_costs_monthly_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF,
                               lang: str = params.LANG, item_type: str = params.BENEFIT_ITEM_TYPE,
                               prefix: str = params.BENEFIT_GROUP_PREFIX,
-                              output_path: str | None = None) -> DataFrame:
-    """Monthly benefit cost feed; with ``output_path`` also writes the sorted delimited file."""
+                              output_path: str | None = AUTO) -> DataFrame:
+    """Monthly benefit cost feed, also written as one sorted delimited file with a header.
+
+    ``output_path`` defaults to a fresh folder under the shared checkpoint
+    folder; pass ``None`` to only return the rows.
+    """
     out = benefit_costs_monthly(Tables(spark, base_dir), as_of, lang, item_type, prefix)
-    if output_path is not None:
+    target = resolve_output(spark, output_path, "benefit-costs")
+    if target is not None:
         from payweave.sources.sinks import write_delimited
-        write_delimited(out, output_path, single_file=True)
+        write_delimited(out, target, single_file=True)
     return out
 
 

@@ -21,6 +21,7 @@ from payweave.functions.text import humanize_code
 from payweave.operators.joins import attach_unit_name, decode_lookup
 from payweave.operators.temporal import assignments_as_of as _assignments_as_of
 from payweave.plans import params
+from payweave.session import AUTO, resolve_output
 from payweave.sources.tables import Tables
 
 # Leaver window around the census date, in days.
@@ -245,12 +246,17 @@ def employee_census(t: Tables, as_of: dt.date, employers: Sequence[str], lang: s
 
 def employee_census_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF,
                         employers: Sequence[str] = params.EMPLOYERS, lang: str = params.LANG,
-                        output_path: str | None = None) -> DataFrame:
-    """Daily census feed; with ``output_path`` also writes it as one delimited file with a header."""
+                        output_path: str | None = AUTO) -> DataFrame:
+    """Daily census feed, also written as one delimited file with a header.
+
+    ``output_path`` defaults to a fresh folder under the shared checkpoint
+    folder; pass ``None`` to only return the rows.
+    """
     out = employee_census(Tables(spark, base_dir), as_of, employers, lang)
-    if output_path is not None:
+    target = resolve_output(spark, output_path, "census")
+    if target is not None:
         from payweave.sources.sinks import write_delimited
-        write_delimited(out, output_path)
+        write_delimited(out, target, single_file=True)
     return out
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from payweave.plans import params
 from payweave.plans.extract import (DOC_COLUMNS, diff_documents, documents_to_columns, flatten_documents,
                                     person_documents_nested)
-from payweave.session import checkpoint_dir
+from payweave.session import fresh_output_dir
 from payweave.sources.sinks import write_delimited
 from payweave.sources.tables import Tables
 
@@ -105,7 +105,7 @@ def deliver(nested: DataFrame, out_dir: str, run_ts: dt.datetime) -> dict[str, s
 
 
 def _default_dir(spark: SparkSession, kind: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/payweave-{kind}-{uuid.uuid4().hex[:12]}"
+    return fresh_output_dir(spark, kind)
 
 
 def run_full(t: Tables, store: RunStore, out_dir: str, as_of: dt.date, lang: str,

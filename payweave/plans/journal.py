@@ -22,6 +22,7 @@ from payweave.functions.text import split_after, split_before
 from payweave.operators.joins import distinct_results, results_to_assignments
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
+from payweave.session import AUTO, resolve_output
 from payweave.sources.tables import Tables
 
 LEDGER_MAP_TYPE = "LEDGER_ACCOUNT_MAP"
@@ -222,12 +223,17 @@ def payroll_journal(t: Tables, period_names: Sequence[str], as_of: dt.date, lang
 
 def payroll_journal_job(spark: SparkSession, base_dir: str, period_names: Sequence[str] = params.PERIOD_NAMES,
                         as_of: dt.date = params.AS_OF, lang: str = params.LANG,
-                        output_path: str | None = None) -> DataFrame:
-    """Payroll journal feed; with ``output_path`` also writes the sorted delimited file."""
+                        output_path: str | None = AUTO) -> DataFrame:
+    """Payroll journal feed, also written as one sorted delimited file with a header.
+
+    ``output_path`` defaults to a fresh folder under the shared checkpoint
+    folder; pass ``None`` to only return the rows.
+    """
     out = payroll_journal(Tables(spark, base_dir), period_names, as_of, lang)
-    if output_path is not None:
+    target = resolve_output(spark, output_path, "journal")
+    if target is not None:
         from payweave.sources.sinks import write_delimited
-        write_delimited(out, output_path, single_file=True)
+        write_delimited(out, target, single_file=True)
     return out
 
 

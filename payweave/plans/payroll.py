@@ -22,6 +22,7 @@ from payweave.operators.joins import distinct_results, results_to_assignments
 from payweave.operators.quantiles import kth_values, nearest_rank
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
+from payweave.session import AUTO, fresh_output_dir, resolve_output
 from payweave.sources.tables import HR_TABLES, SCHEMAS, Tables, blank_to_null, read_table
 
 TOTAL = T.DecimalType(38, 2)
@@ -66,9 +67,14 @@ def payroll_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
     return rows
 
 
-def payroll_results_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load payroll results with their schema, parse amounts and flag unparseable ones."""
-    return payroll_results_ingest(spark, base_dir, out_dir)
+def payroll_results_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = AUTO) -> DataFrame:
+    """Load payroll results with their schema, parse amounts, quarantine unparseable ones, write clean tables.
+
+    ``out_dir`` defaults to a fresh folder under the shared checkpoint folder;
+    pass the same folder again to replace the periods of a rerun, or ``None``
+    to only return the rows.
+    """
+    return payroll_results_ingest(spark, base_dir, resolve_output(spark, out_dir, "ingest"))
 
 
 def hr_tables_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -78,8 +84,7 @@ def hr_tables_load(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     Returns one row of counts per table. ``rows_written`` is counted on the
     written table, so the figure is what downstream jobs will see.
     """
-    from payweave.plans.extract_runs import _default_dir
-    target = (out_dir or _default_dir(spark, "hr-load")).rstrip("/")
+    target = (out_dir or fresh_output_dir(spark, "hr-load")).rstrip("/")
     stats = []
     for name in tables:
         src = read_table(spark, base_dir, name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +46,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+# Output argument meaning "write into a fresh folder under the shared checkpoint folder".
+AUTO = "auto"
+
+
+def fresh_output_dir(spark: SparkSession, kind: str) -> str:
+    """A new, unique folder under the shared checkpoint folder for one run's output."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/payweave-{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def resolve_output(spark: SparkSession, path: str | None, kind: str) -> str | None:
+    """``AUTO`` becomes a fresh folder; ``None`` means do not write; any other path is used as given."""
+    return fresh_output_dir(spark, kind) if path == AUTO else path
