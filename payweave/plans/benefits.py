@@ -52,9 +52,9 @@ def element_groups(pay_elements: DataFrame, prefix: str) -> DataFrame:
 
 
 def _month_results(t: Tables, first: dt.date, last: dt.date, pay_value_only: bool) -> DataFrame:
-    r = distinct_results(t.pay_results.where(
+    r = t.results(
         (F.col("period_category") == "E") & (F.col("process_sub_date") >= F.lit(first))
-        & (F.col("process_sub_date") <= F.lit(last))))
+        & (F.col("process_sub_date") <= F.lit(last)))
     if pay_value_only:
         r = r.where(F.col("input_name") == "Pay Value")
     return r

@@ -174,9 +174,9 @@ def journal_balance_lines_job(spark: SparkSession, base_dir: str,
 
 def eligible_element_results(t: Tables, period_names: Sequence[str]) -> DataFrame:
     """Distinct results the element branch journals: monthly, bound periods, no retro, journal inputs."""
-    return distinct_results(t.pay_results.where(
+    return t.results(
         (F.col("period_category") == "E") & F.col("period_name").isin(*period_names)
-        & F.col("retro_component_id").isNull() & F.col("input_name").isin(*JOURNAL_INPUTS)))
+        & F.col("retro_component_id").isNull() & F.col("input_name").isin(*JOURNAL_INPUTS))
 
 
 def element_names_on(results: DataFrame, pay_elements: DataFrame, lang: str) -> DataFrame:

@@ -106,7 +106,7 @@ def hr_tables_load_job(spark: SparkSession, base_dir: str, out_dir: str | None =
 def results_to_assignments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payroll result with the primary assignment rows it applies to on its submission date."""
     t = Tables(spark, base_dir)
-    res = distinct_results(t.pay_results).select("run_result_id", "input_name", "payroll_relationship_id",
+    res = t.results().select("run_result_id", "input_name", "payroll_relationship_id",
                                                  "assignment_id", "process_sub_date")
     m = results_to_assignments(res, distinct_assignments(t.assignments))
     return m.select("run_result_id", "input_name", F.col("asg_assignment_id").alias("assignment_id"),
@@ -115,7 +115,7 @@ def results_to_assignments_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pay_values(t: Tables, completed: bool = True, monthly: bool = False) -> DataFrame:
-    r = distinct_results(t.pay_results.where(F.col("input_name") == "Pay Value"))
+    r = t.results(F.col("input_name") == "Pay Value")
     if completed:
         r = r.where(F.col("action_status") == "C")
     if monthly:
@@ -170,8 +170,8 @@ def month_over_month_pay_variance_job(spark: SparkSession, base_dir: str, thresh
 def retro_adjustments_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retroactive adjustments per period, element and retro component."""
     t = Tables(spark, base_dir)
-    r = distinct_results(t.pay_results.where(
-        F.col("retro_component_id").isNotNull() & (F.col("input_name") == "Pay Value"))).withColumn(
+    r = t.results(
+        F.col("retro_component_id").isNotNull() & (F.col("input_name") == "Pay Value")).withColumn(
         "v", parse_amount("result_value"))
     return r.groupBy("time_period_id", "element_type_id", "retro_component_id").agg(
         F.count("*").alias("result_rows"), F.countDistinct("person_id").alias("persons"),
@@ -270,7 +270,7 @@ def approx_distinct_people_per_element_job(spark: SparkSession, base_dir: str, r
 def gross_to_net_reconciliation_job(spark: SparkSession, base_dir: str, lang: str = params.LANG) -> DataFrame:
     """Earnings minus deductions against reported net pay per completed action."""
     t = Tables(spark, base_dir)
-    r = distinct_results(t.pay_results.where(F.col("action_status") == "C")).withColumn(
+    r = t.results(F.col("action_status") == "C").withColumn(
         "v", parse_amount("result_value"))
     cls = t.pay_elements.where(F.col("language") == lang).groupBy(F.col("element_type_id").alias("_el")).agg(
         F.max("classification_name").alias("_cls"))
@@ -367,7 +367,7 @@ def duplicate_result_rows_audit_job(spark: SparkSession, base_dir: str) -> DataF
 
 def unparseable_result_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null, blank and unparseable values per element and input (reference text excluded)."""
-    r = distinct_results(Tables(spark, base_dir).pay_results.where(F.col("input_name") != TEXT_INPUT))
+    r = Tables(spark, base_dir).results(F.col("input_name") != TEXT_INPUT)
     v = F.col("result_value")
     g = r.groupBy("element_type_id", "input_name").agg(
         F.count(F.when(v.isNull(), 1)).alias("null_rows"),
@@ -385,7 +385,7 @@ def late_flags(df: DataFrame, lag_days: int) -> DataFrame:
 
 def late_payroll_results_job(spark: SparkSession, base_dir: str, lag_days: int = 7) -> DataFrame:
     """Results recorded well after their period was submitted, per period and element."""
-    r = late_flags(distinct_results(Tables(spark, base_dir).pay_results), lag_days).where("is_late")
+    r = late_flags(Tables(spark, base_dir).results(), lag_days).where("is_late")
     return r.groupBy("time_period_id", "element_type_id").agg(
         F.count("*").alias("late_rows"), F.max("delay_days").cast("int").alias("max_delay_days"))
 

@@ -100,3 +100,17 @@ def test_conflicting_input_values_fail(spark, tmp_path):
     spark.createDataFrame([a, b], SCHEMAS["pay_results"]).write.parquet(str(folder / "pay_results.parquet"))
     with pytest.raises(Exception, match="conflicting values"):
         payroll.result_values_wide_job(spark, str(folder)).collect()
+
+
+def test_reports_can_read_the_ingested_clean_table(spark, sf001, tmp_path):
+    from payweave.sources.tables import CLEAN_RESULTS_CONF
+    out = str(tmp_path / "ingest")
+    payroll.payroll_results_ingest(spark, sf001, out)
+    base = sorted(map(tuple, payroll.payroll_cost_by_element_month_job(spark, sf001).collect()))
+    spark.conf.set(CLEAN_RESULTS_CONF, f"{out}/pay_results_clean")
+    try:
+        df = payroll.payroll_cost_by_element_month_job(spark, sf001)
+        assert "Exchange hashpartitioning(run_result_id" not in df._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, df.collect())) == base
+    finally:
+        spark.conf.unset(CLEAN_RESULTS_CONF)
