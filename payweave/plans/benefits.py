@@ -20,7 +20,7 @@ from payweave.operators.joins import distinct_results, results_to_assignments
 from payweave.operators.temporal import as_of as valid_as_of
 from payweave.operators.temporal import overlapping_pairs
 from payweave.plans import params
-from payweave.plans.census import distinct_assignments
+from payweave.plans.census import distinct_assignments, distinct_persons
 from payweave.session import AUTO, resolve_output
 from payweave.sources.tables import Tables
 
@@ -61,11 +61,16 @@ def _month_results(t: Tables, first: dt.date, last: dt.date, pay_value_only: boo
 
 
 def benefit_actual_costs_by_month(t: Tables, month_from: dt.date, month_to: dt.date, lang: str,
-                                  item_type: str, prefix: str) -> DataFrame:
+                                  item_type: str, prefix: str, legacy_fanout: bool = False) -> DataFrame:
     """Actual benefit cost per month of submission, employee and item.
 
     All months of the range are computed in one pass; ``month`` is the first
     day of the submission month, which is the monthly feed's ``as_of`` month.
+
+    By default an enrolment is an existence test (several concurrent entries
+    count once) and each person contributes one employee number.
+    ``legacy_fanout=True`` reproduces the unguarded report instead: every
+    concurrent entry and every person version multiplies the cost.
     """
     first, _ = month_bounds(month_from)
     _, last = month_bounds(month_to)
@@ -87,7 +92,7 @@ def benefit_actual_costs_by_month(t: Tables, month_from: dt.date, month_to: dt.d
         entries,
         (F.col("person_id") == F.col("_ep")) & (F.col("element_type_id") == F.col("_ee"))
         & (F.col("process_sub_date") >= F.col("_es")) & (F.col("process_sub_date") <= F.col("_ex")),
-        "left_semi")
+        "inner" if legacy_fanout else "left_semi")
     term = F.col("_term")
     kept = enrolled.join(sp, F.col("asg_period_of_service_id") == F.col("_pos")).where(
         term.isNull() | (F.trunc(term, "MM") == F.trunc(F.col("period_start_date"), "MM")))
@@ -96,23 +101,26 @@ def benefit_actual_costs_by_month(t: Tables, month_from: dt.date, month_to: dt.d
         (F.col("element_type_id") == F.col("_el"))
         & (F.col("process_sub_date") >= F.col("_gs")) & (F.col("process_sub_date") <= F.col("_ge")))
     items = item_lookups(t.lookups, item_type, lang)
+    numbers = (distinct_persons(t.persons).select("person_id", "person_number") if legacy_fanout
+               else person_numbers(t.persons))
     costed = with_groups.join(items, F.col("item_code") == F.col("ItemExternalID")).join(
-        person_numbers(t.persons).withColumnRenamed("person_id", "_pn"), F.col("person_id") == F.col("_pn"))
+        numbers.withColumnRenamed("person_id", "_pn"), F.col("person_id") == F.col("_pn"))
     return costed.groupBy(
         F.trunc("process_sub_date", "MM").alias("month"),
         F.col("person_number").alias("EmployeeNumber"), "CategoryKey", "ItemExternalID", "ItemName", "Type",
     ).agg(F.round(F.sum(parse_amount("result_value")), 2).cast(MONEY).alias("EmployeeCost"))
 
 
-def benefit_actual_costs(t: Tables, as_of: dt.date, lang: str, item_type: str, prefix: str) -> DataFrame:
-    return benefit_actual_costs_by_month(t, as_of, as_of, lang, item_type, prefix).drop("month")
+def benefit_actual_costs(t: Tables, as_of: dt.date, lang: str, item_type: str, prefix: str,
+                         legacy_fanout: bool = False) -> DataFrame:
+    return benefit_actual_costs_by_month(t, as_of, as_of, lang, item_type, prefix, legacy_fanout).drop("month")
 
 
 def benefit_actual_costs_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF,
                              lang: str = params.LANG, item_type: str = params.BENEFIT_ITEM_TYPE,
-                             prefix: str = params.BENEFIT_GROUP_PREFIX) -> DataFrame:
+                             prefix: str = params.BENEFIT_GROUP_PREFIX, legacy_fanout: bool = False) -> DataFrame:
     """This month's actual benefit cost per employee and item."""
-    return benefit_actual_costs(Tables(spark, base_dir), as_of, lang, item_type, prefix)
+    return benefit_actual_costs(Tables(spark, base_dir), as_of, lang, item_type, prefix, legacy_fanout)
 
 
 def benefit_catalogue(t: Tables, lang: str, item_type: str, prefix: str) -> DataFrame:
@@ -178,9 +186,10 @@ def benefit_zero_fill_job(spark: SparkSession, base_dir: str, as_of: dt.date = p
     return benefit_zero_fill(Tables(spark, base_dir), as_of, lang, item_type, prefix)
 
 
-def benefit_costs_monthly(t: Tables, as_of: dt.date, lang: str, item_type: str, prefix: str) -> DataFrame:
+def benefit_costs_monthly(t: Tables, as_of: dt.date, lang: str, item_type: str, prefix: str,
+                          legacy_fanout: bool = False) -> DataFrame:
     """The monthly feed: actual and zero rows summed per key, minimal text cost, sorted by employee."""
-    both = benefit_actual_costs(t, as_of, lang, item_type, prefix).unionByName(
+    both = benefit_actual_costs(t, as_of, lang, item_type, prefix, legacy_fanout).unionByName(
         benefit_zero_fill(t, as_of, lang, item_type, prefix))
     summed = both.groupBy(*COST_KEYS).agg(F.round(F.sum("EmployeeCost"), 2).alias("_cost"))
     return summed.select(*COST_KEYS, minimal_text("_cost").alias("EmployeeCost")).orderBy(
@@ -190,13 +199,13 @@ def benefit_costs_monthly(t: Tables, as_of: dt.date, lang: str, item_type: str,
 def benefit_costs_monthly_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF,
                               lang: str = params.LANG, item_type: str = params.BENEFIT_ITEM_TYPE,
                               prefix: str = params.BENEFIT_GROUP_PREFIX,
-                              output_path: str | None = AUTO) -> DataFrame:
+                              output_path: str | None = AUTO, legacy_fanout: bool = False) -> DataFrame:
     """Monthly benefit cost feed, also written as one sorted delimited file with a header.
 
     ``output_path`` defaults to a fresh folder under the shared checkpoint
     folder; pass ``None`` to only return the rows.
     """
-    out = benefit_costs_monthly(Tables(spark, base_dir), as_of, lang, item_type, prefix)
+    out = benefit_costs_monthly(Tables(spark, base_dir), as_of, lang, item_type, prefix, legacy_fanout)
     target = resolve_output(spark, output_path, "benefit-costs")
     if target is not None:
         from payweave.sources.sinks import write_delimited

@@ -131,8 +131,15 @@ def _explode_mapping(df: DataFrame, mapping: DataFrame) -> DataFrame:
     return df.withColumn("_m", F.explode(arr)).select("*", "_m.*").drop("_m")
 
 
-def journal_balance_lines(t: Tables, period_names: Sequence[str], as_of: dt.date) -> DataFrame:
-    """Lines for mapped period-to-date balances of completed actions in the bound periods."""
+def journal_balance_lines(t: Tables, period_names: Sequence[str], as_of: dt.date,
+                          legacy_fanout: bool = False) -> DataFrame:
+    """Lines for mapped period-to-date balances of completed actions in the bound periods.
+
+    By default each (action, assignment, mapping row) gives one line.
+    ``legacy_fanout=True`` reproduces the unguarded report: two assignment
+    versions covering the period's first and last day both give lines, and
+    mapping rows sharing a meaning match each other again (n rows, n * n lines).
+    """
     rows = t.pay_results.where(
         (F.col("action_status") == "C") & (F.col("period_category") == "E")
         & F.col("period_name").isin(*period_names))
@@ -149,10 +156,16 @@ def journal_balance_lines(t: Tables, period_names: Sequence[str], as_of: dt.date
     # One pair per (action, assignment): two versions covering the period's start and
     # end must not double the balance.
     pairs = assignment_versions_covering_period(actions, asg).select(
-        "payroll_rel_action_id", "assignment_id", "period_end_date").distinct()
+        "payroll_rel_action_id", "assignment_id", "period_end_date", "effective_start_date", "effective_sequence")
+    pairs = pairs.drop("effective_start_date", "effective_sequence")
+    if not legacy_fanout:
+        pairs = pairs.distinct()
 
     mapping = ledger_mapping_resolution(t.lookups).where(F.col("kind") == "BALANCE")
     lines = _explode_mapping(pairs, mapping)
+    if legacy_fanout:
+        again = mapping.select(F.col("meaning").alias("_again"))
+        lines = lines.join(again, F.col("meaning") == F.col("_again")).drop("_again")
 
     bal = t.balances.where(
         (F.col("dimension_name") == "_REL_PTD") & (F.col("legislation_code") == "GB")
@@ -167,9 +180,9 @@ def journal_balance_lines(t: Tables, period_names: Sequence[str], as_of: dt.date
 
 def journal_balance_lines_job(spark: SparkSession, base_dir: str,
                               period_names: Sequence[str] = params.PERIOD_NAMES,
-                              as_of: dt.date = params.AS_OF) -> DataFrame:
+                              as_of: dt.date = params.AS_OF, legacy_fanout: bool = False) -> DataFrame:
     """Journal lines of mapped balances of completed actions in the bound periods."""
-    return journal_balance_lines(Tables(spark, base_dir), period_names, as_of)
+    return journal_balance_lines(Tables(spark, base_dir), period_names, as_of, legacy_fanout)
 
 
 def eligible_element_results(t: Tables, period_names: Sequence[str]) -> DataFrame:
@@ -211,9 +224,10 @@ def journal_element_lines_job(spark: SparkSession, base_dir: str,
     return journal_element_lines(Tables(spark, base_dir), period_names, lang)
 
 
-def payroll_journal(t: Tables, period_names: Sequence[str], as_of: dt.date, lang: str) -> DataFrame:
+def payroll_journal(t: Tables, period_names: Sequence[str], as_of: dt.date, lang: str,
+                    legacy_fanout: bool = False) -> DataFrame:
     """The journal feed: lines of both branches summed per batch, account and memo, sorted by memo."""
-    lines = journal_balance_lines(t, period_names, as_of).unionByName(journal_element_lines(t, period_names, lang))
+    lines = journal_balance_lines(t, period_names, as_of, legacy_fanout).unionByName(journal_element_lines(t, period_names, lang))
     summed = lines.groupBy(*GROUP_COLUMNS).agg(F.sum("Debit").alias("_d"), F.sum("Credit").alias("_c"))
     return summed.select(
         *[c for c in GROUP_COLUMNS if c not in ("Header_Memo", "Line_Memo")],
@@ -223,13 +237,13 @@ def payroll_journal(t: Tables, period_names: Sequence[str], as_of: dt.date, lang
 
 def payroll_journal_job(spark: SparkSession, base_dir: str, period_names: Sequence[str] = params.PERIOD_NAMES,
                         as_of: dt.date = params.AS_OF, lang: str = params.LANG,
-                        output_path: str | None = AUTO) -> DataFrame:
+                        output_path: str | None = AUTO, legacy_fanout: bool = False) -> DataFrame:
     """Payroll journal feed, also written as one sorted delimited file with a header.
 
     ``output_path`` defaults to a fresh folder under the shared checkpoint
     folder; pass ``None`` to only return the rows.
     """
-    out = payroll_journal(Tables(spark, base_dir), period_names, as_of, lang)
+    out = payroll_journal(Tables(spark, base_dir), period_names, as_of, lang, legacy_fanout)
     target = resolve_output(spark, output_path, "journal")
     if target is not None:
         from payweave.sources.sinks import write_delimited
