@@ -65,7 +65,7 @@ def reporting_lines(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     state = init.withColumn("cycle", F.coalesce("cycle", F.lit(False))).checkpoint()
     for _ in range(max_rounds):
-        if state.where("open").limit(1).count() == 0:
+        if state.where("open").isEmpty():
             break
         heads = state.select(*[F.col(c).alias(f"h_{c}") for c in STATE_COLUMNS])
         opened = state.where("open").join(heads, F.col("head") == F.col("h_node"), "left")

@@ -48,18 +48,22 @@ def bad_value_reason(v: str = "result_value"):
             .otherwise("not a number"))
 
 
-def payroll_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def payroll_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           files_per_period: int = 16) -> DataFrame:
     """Distinct result rows with parsed amounts; optionally written as clean and quarantine tables.
 
     The clean table is partitioned by ``time_period_id`` and written with
     dynamic partition overwrite, so a rerun replaces exactly the periods in the
-    input and leaves identical contents.
+    input and leaves identical contents. Rows are spread over up to
+    ``files_per_period`` writer tasks per period by a hash of the result key,
+    so a period holding a large share of the rows is not written by one task.
     """
     rows = value_checks(distinct_results(read_table(spark, base_dir, "pay_results")))
     if out_dir is not None:
         clean_path = f"{out_dir.rstrip('/')}/pay_results_clean"
         quarantine_path = f"{out_dir.rstrip('/')}/pay_results_quarantine"
-        (rows.repartition("time_period_id").write.mode("overwrite")
+        spread = F.pmod(F.xxhash64("run_result_id", "input_name"), F.lit(files_per_period))
+        (rows.repartition("time_period_id", spread).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("time_period_id").parquet(clean_path))
         (rows.where("bad_value").withColumn("reason", bad_value_reason())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
