@@ -194,27 +194,30 @@ def year_to_date_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def result_values_wide_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per run result with one column per input; fails on conflicting values of one input."""
-    t = Tables(spark, base_dir)
-    rows = t.pay_results.select("run_result_id", "input_name", "result_value", "element_type_id",
-                                "payroll_rel_action_id", "time_period_id").distinct()
-    per_input = rows.groupBy("run_result_id", "input_name").agg(
-        F.count("*").alias("_n"), F.first("result_value", ignorenulls=False).alias("result_value"),
-        F.first("element_type_id").alias("element_type_id"),
-        F.first("payroll_rel_action_id").alias("payroll_rel_action_id"),
-        F.first("time_period_id").alias("time_period_id"))
-    guarded = per_input.withColumn("result_value", F.when(
-        F.col("_n") > 1, F.raise_error(F.concat(F.lit("conflicting values for run result "),
-                                               F.col("run_result_id").cast("string"), F.lit(" input "),
-                                               F.col("input_name"))).cast("string"))
-        .otherwise(F.col("result_value")))
-    aggs = [F.max(F.when(F.col("input_name") == name, parse_amount("result_value"))).alias(col)
-            for name, col in NUMERIC_INPUTS]
+    """One row per run result with one column per input; fails on conflicting values of one input.
+
+    A single aggregate per run result pivots the inputs and gathers each
+    input's values as a set (a null value is a member of its own), so
+    redelivered copies collapse and only a second, different value raises.
+    """
+    rows = Tables(spark, base_dir).pay_results.select(
+        "run_result_id", "input_name", "result_value", "element_type_id", "payroll_rel_action_id", "time_period_id")
+    inputs = [*NUMERIC_INPUTS, (TEXT_INPUT, "reference")]
+    aggs = [F.size(F.collect_set(F.when(F.col("input_name") == name, F.struct("result_value")))).alias(f"_n_{col}")
+            for name, col in inputs]
+    aggs += [F.max(F.when(F.col("input_name") == name, parse_amount("result_value"))).alias(col)
+             for name, col in NUMERIC_INPUTS]
     aggs.append(F.max(F.when(F.col("input_name") == TEXT_INPUT, F.col("result_value"))).alias("reference"))
-    return guarded.groupBy("run_result_id").agg(
+    wide = rows.groupBy("run_result_id").agg(
         F.min("element_type_id").alias("element_type_id"),
         F.min("payroll_rel_action_id").alias("payroll_rel_action_id"),
         F.min("time_period_id").alias("time_period_id"), *aggs)
+    conflict = F.greatest(*[F.col(f"_n_{col}") for _, col in inputs]) > 1
+    guard = F.when(conflict, F.raise_error(F.concat(F.lit("conflicting values for run result "),
+                                                    F.col("run_result_id").cast("string"))))
+    out_cols = ["run_result_id", "element_type_id", "payroll_rel_action_id", "time_period_id",
+                *[col for _, col in NUMERIC_INPUTS], "reference"]
+    return wide.withColumn("reference", F.coalesce(guard.cast("string"), F.col("reference"))).select(*out_cols)
 
 
 def _position_entries(t: Tables, as_of: dt.date) -> DataFrame:
