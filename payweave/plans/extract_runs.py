@@ -32,9 +32,10 @@ from payweave.sources.tables import Tables
 
 XML_ROOT_TAG = "Extract"
 XML_ROW_TAG = "Person"
-# Documents are split across this many files by a hash of the person id, so
-# every person's output lies whole in one file and file sizes stay even.
-BURST_BUCKETS = 16
+# Documents are split across buckets by a hash of the person id, so every
+# person's output lies whole in one file and file sizes stay even; by default
+# there are as many buckets as the session's shuffle partitions.
+BURST_BUCKETS_CONF = "spark.sql.shuffle.partitions"
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("run_ts", T.TimestampType()),
     T.StructField("as_of", T.DateType()), T.StructField("status", T.StringType()),
@@ -90,13 +91,15 @@ def new_run_id(run_ts: dt.datetime) -> str:
     return f"{run_ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def deliver(nested: DataFrame, out_dir: str, run_ts: dt.datetime) -> dict[str, str]:
+def deliver(nested: DataFrame, out_dir: str, run_ts: dt.datetime, buckets: int | None = None) -> dict[str, str]:
     """Write documents as XML (one element per person) and as stamped flat text, split by person bucket."""
-    bucket = F.pmod(F.xxhash64("person_id"), F.lit(BURST_BUCKETS)).alias("burst")
+    configured = nested.sparkSession.conf.get(BURST_BUCKETS_CONF, "200")
+    n = buckets or (int(configured) if str(configured).isdigit() else 200)
+    bucket = F.pmod(F.xxhash64("person_id"), F.lit(n)).alias("burst")
     xml_path = f"{out_dir.rstrip('/')}/xml/{run_ts:%Y%m%d_%H%M%S}"
     text_path = f"{out_dir.rstrip('/')}/text/{text_file_name(run_ts)}"
     docs = nested.select("*", bucket)
-    (docs.repartition(BURST_BUCKETS, "burst").write.mode("overwrite").format("xml")
+    (docs.repartition(n, "burst").write.mode("overwrite").format("xml")
      .option("rootTag", XML_ROOT_TAG).option("rowTag", XML_ROW_TAG).option("nullValue", "")
      .partitionBy("burst").save(xml_path))
     flat = flatten_documents(nested)
