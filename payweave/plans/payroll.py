@@ -196,28 +196,35 @@ def year_to_date_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def result_values_wide_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per run result with one column per input; fails on conflicting values of one input.
 
-    A single aggregate per run result pivots the inputs and gathers each
-    input's values as a set (a null value is a member of its own), so
-    redelivered copies collapse and only a second, different value raises.
+    A single aggregate per run result pivots the inputs. Redelivered copies
+    agree, so an input conflicts exactly when its smallest and largest values
+    differ or when it has both null and non-null values; those counts and
+    extremes are plain hash-aggregate buffers, with no per-key sets.
     """
     rows = Tables(spark, base_dir).pay_results.select(
         "run_result_id", "input_name", "result_value", "element_type_id", "payroll_rel_action_id", "time_period_id")
     inputs = [*NUMERIC_INPUTS, (TEXT_INPUT, "reference")]
-    aggs = [F.size(F.collect_set(F.when(F.col("input_name") == name, F.struct("result_value")))).alias(f"_n_{col}")
-            for name, col in inputs]
+    aggs = []
+    for name, col in inputs:
+        is_input = F.col("input_name") == name
+        value = F.when(is_input, F.col("result_value"))
+        aggs += [F.count(F.when(is_input, 1)).alias(f"_rows_{col}"), F.count(value).alias(f"_vals_{col}"),
+                 F.min(value).alias(f"_lo_{col}"), F.max(value).alias(f"_hi_{col}")]
     aggs += [F.max(F.when(F.col("input_name") == name, parse_amount("result_value"))).alias(col)
              for name, col in NUMERIC_INPUTS]
-    aggs.append(F.max(F.when(F.col("input_name") == TEXT_INPUT, F.col("result_value"))).alias("reference"))
     wide = rows.groupBy("run_result_id").agg(
         F.min("element_type_id").alias("element_type_id"),
         F.min("payroll_rel_action_id").alias("payroll_rel_action_id"),
         F.min("time_period_id").alias("time_period_id"), *aggs)
-    conflict = F.greatest(*[F.col(f"_n_{col}") for _, col in inputs]) > 1
+    conflict = F.lit(False)
+    for _, col in inputs:
+        mixed = (F.col(f"_vals_{col}") > 0) & (F.col(f"_vals_{col}") < F.col(f"_rows_{col}"))
+        conflict = conflict | (F.col(f"_lo_{col}") != F.col(f"_hi_{col}")) | mixed
     guard = F.when(conflict, F.raise_error(F.concat(F.lit("conflicting values for run result "),
                                                     F.col("run_result_id").cast("string"))))
     out_cols = ["run_result_id", "element_type_id", "payroll_rel_action_id", "time_period_id",
                 *[col for _, col in NUMERIC_INPUTS], "reference"]
-    return wide.withColumn("reference", F.coalesce(guard.cast("string"), F.col("reference"))).select(*out_cols)
+    return wide.withColumn("reference", F.coalesce(guard.cast("string"), F.col("_hi_reference"))).select(*out_cols)
 
 
 def _position_entries(t: Tables, as_of: dt.date) -> DataFrame:
