@@ -64,3 +64,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(smallest, "a").select("b", "m").union(smallest.select("a", "m")).toDF("a", "b")
         pairs = stored(oriented(small), "links")
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept out of training: the checksum of its id falls in ``fold``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` documents, drawn by hash, with their ``label``: (doc_id, text, label), stored.
+
+    ``labels`` holds (doc_id, label); rows without a label are ignored. The drawn labels are few enough
+    to send to every task, so the documents are not shuffled.
+    """
+    drawn = (labels.where("label is not null").dropDuplicates(["doc_id"])
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "sample")
