@@ -124,7 +124,7 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, group_bytes: int = GROU
 
     1. Documents are dealt into groups of about ``group_bytes`` by hash. Each group lists its marks.
     2. Marks found in two groups go back to these groups. The rest of the text is compared no further.
-    3. Each group compares the strings at recurring marks with each other. Those without an earlier copy
+    3. Each group compares the strings at marks that several of its documents share. Recurring ones without an earlier copy
        in the group go, with their text, to the task for their mark, which compares them in suffix order.
     4. Each group removes what was found.
 
@@ -176,7 +176,8 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, group_bytes: int = GROU
         every, row = np.concatenate([m[1] for m in listed_marks]), np.concatenate([m[4] for m in listed_marks])
         sorted_at = np.lexsort([row, every])
         twice = (every[sorted_at][1:] == every[sorted_at][:-1]) & (row[sorted_at][1:] != row[sorted_at][:-1])
-        known = np.union1d(known, every[sorted_at][1:][twice])
+        shared = np.unique(every[sorted_at][1:][twice])
+        known = np.union1d(known, shared)
         held = []
         for data, hashes, first, last, rows, begin in listed_marks:
             at = np.flatnonzero(np.isin(hashes, known))
@@ -185,7 +186,10 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, group_bytes: int = GROU
                          data[spread(first[at], count + length - 1)]))
         hashes, rows, at, count, text = (np.concatenate(x) for x in zip(*held))
         begin = np.cumsum(count + length - 1) - count - length + 1
-        found = repeats_earlier(text, spread(begin, count), np.repeat(order[rows], count), length)
+        here = np.isin(hashes, shared)
+        found = np.zeros(count.sum(), bool)
+        found[np.repeat(here, count)] = repeats_earlier(
+            text, spread(begin[here], count[here]), np.repeat(order[rows[here]], count[here]), length)
         stretch, place, size = runs(found, count)
         out.append((g % int(parts), g, b"", rows[stretch].tobytes(), (at[stretch] + place).tobytes(), size.tobytes(), b""))
         stretch, place, size = runs(~found, count)
