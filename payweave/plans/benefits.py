@@ -22,6 +22,7 @@ from payweave.operators.temporal import overlapping_pairs
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments, distinct_persons
 from payweave.session import AUTO, resolve_output
+from payweave.sources.sinks import deliver_feed
 from payweave.sources.tables import Tables
 
 COST_KEYS = ("EmployeeNumber", "CategoryKey", "ItemExternalID", "ItemName", "Type")
@@ -200,7 +201,7 @@ def benefit_costs_monthly_job(spark: SparkSession, base_dir: str, as_of: dt.date
                               lang: str = params.LANG, item_type: str = params.BENEFIT_ITEM_TYPE,
                               prefix: str = params.BENEFIT_GROUP_PREFIX,
                               output_path: str | None = AUTO, legacy_fanout: bool = False) -> DataFrame:
-    """Monthly benefit cost feed, also written as one sorted delimited file with a header.
+    """Monthly benefit cost feed, also written as sorted delimited part files with headers.
 
     ``output_path`` defaults to a fresh folder under the shared checkpoint
     folder; pass ``None`` to only return the rows.
@@ -208,8 +209,7 @@ def benefit_costs_monthly_job(spark: SparkSession, base_dir: str, as_of: dt.date
     out = benefit_costs_monthly(Tables(spark, base_dir), as_of, lang, item_type, prefix, legacy_fanout)
     target = resolve_output(spark, output_path, "benefit-costs")
     if target is not None:
-        from payweave.sources.sinks import write_delimited
-        write_delimited(out, target, single_file=True)
+        return deliver_feed(out, target, sort_by=[F.asc_nulls_last("EmployeeNumber")])
     return out
 
 

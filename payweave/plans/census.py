@@ -22,6 +22,7 @@ from payweave.operators.joins import attach_unit_name, decode_lookup
 from payweave.operators.temporal import assignments_as_of as _assignments_as_of
 from payweave.plans import params
 from payweave.session import AUTO, resolve_output
+from payweave.sources.sinks import deliver_feed
 from payweave.sources.tables import Tables
 
 # Leaver window around the census date, in days.
@@ -255,8 +256,7 @@ def employee_census_job(spark: SparkSession, base_dir: str, as_of: dt.date = par
     out = employee_census(Tables(spark, base_dir), as_of, employers, lang)
     target = resolve_output(spark, output_path, "census")
     if target is not None:
-        from payweave.sources.sinks import write_delimited
-        write_delimited(out, target, single_file=True)
+        return deliver_feed(out, target, single_file=True)
     return out
 
 

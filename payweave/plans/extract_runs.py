@@ -19,19 +19,20 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payweave.plans import params
-from payweave.plans.extract import (DOC_COLUMNS, diff_documents, documents_to_columns, flatten_documents,
+from payweave.plans.extract import (DOC_COLUMNS, PERSON_FIELDS, diff_documents, documents_to_columns, flatten_documents,
                                     person_documents_nested)
 from payweave.session import fresh_output_dir
-from payweave.sources.sinks import write_delimited
+from payweave.sources.sinks import read_xml, write_delimited
 from payweave.sources.tables import Tables
 
 XML_ROOT_TAG = "Extract"
 XML_ROW_TAG = "Person"
+LISTS = ("Asg", "Postal", "Email", "Person_type")
 # Documents are split across buckets by a hash of the person id, so every
 # person's output lies whole in one file and file sizes stay even; by default
 # there are as many buckets as the session's shuffle partitions.
@@ -39,6 +40,7 @@ BURST_BUCKETS_CONF = "spark.sql.shuffle.partitions"
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("run_ts", T.TimestampType()),
     T.StructField("as_of", T.DateType()), T.StructField("status", T.StringType()),
+    T.StructField("logged_at", T.TimestampType()),
 ])
 
 
@@ -62,7 +64,7 @@ class RunStore:
         return f"{self.path}/snapshots/run_id={run_id}"
 
     def log(self, run_id: str, run_ts: dt.datetime, as_of: dt.date, status: str) -> None:
-        rec = self.spark.createDataFrame([(run_id, run_ts, as_of, status)], RUN_SCHEMA)
+        rec = self.spark.createDataFrame([(run_id, run_ts, as_of, status, dt.datetime.now())], RUN_SCHEMA)
         rec.coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def runs(self) -> DataFrame:
@@ -71,12 +73,15 @@ class RunStore:
         except AnalysisException:
             return self.spark.createDataFrame([], RUN_SCHEMA)
 
-    def last_successful(self, before: dt.datetime | None = None) -> str | None:
-        """Id of the newest successful run (optionally started before ``before``), or None."""
+    def last_successful(self, until: dt.datetime | None = None) -> str | None:
+        """Id of the latest successful run, or None; with ``until``, of those with no later run time.
+
+        Of runs with equal run times, the one that finished last counts.
+        """
         ok = self.runs().where(F.col("status") == "SUCCESS")
-        if before is not None:
-            ok = ok.where(F.col("run_ts") < F.lit(before))
-        row = ok.agg(F.max_by("run_id", F.struct("run_ts", "run_id")).alias("id")).first()
+        if until is not None:
+            ok = ok.where(F.col("run_ts") <= F.lit(until))
+        row = ok.agg(F.max_by("run_id", F.struct("run_ts", "logged_at")).alias("id")).first()
         return row["id"] if row is not None else None
 
     def write_snapshot(self, run_id: str, docs: DataFrame) -> DataFrame:
@@ -91,6 +96,25 @@ def new_run_id(run_ts: dt.datetime) -> str:
     return f"{run_ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def _xml_columns() -> list[Column]:
+    """The documents' elements as delivered: the person's id stands among the details, after the middle name."""
+    at = PERSON_FIELDS.index("Middle_Name") + 1
+    details = [F.col(f"Person_Details.{c}").alias(c) for c in PERSON_FIELDS]
+    details.insert(at, F.col("person_id").alias("Person_Id"))
+    return [F.struct(*details).alias("Person_Details"), *map(F.col, LISTS)]
+
+
+def read_documents(spark: SparkSession, xml_path: str, schema: T.StructType) -> DataFrame:
+    """Documents of the given ``schema`` read back from delivered XML, where empty lists leave no element."""
+    details = T.StructType([*schema["Person_Details"].dataType.fields, T.StructField("Person_Id", T.LongType())])
+    delivered = T.StructType([T.StructField("Person_Details", details), *(schema[c] for c in LISTS)])
+    back = read_xml(spark, xml_path, XML_ROW_TAG, delivered)
+    return back.select(
+        F.col("Person_Details.Person_Id").alias("person_id"),
+        F.struct(*[F.col(f"Person_Details.{c}").alias(c) for c in PERSON_FIELDS]).alias("Person_Details"),
+        *[F.coalesce(F.col(c), F.array().cast(schema[c].dataType)).alias(c) for c in LISTS])
+
+
 def deliver(nested: DataFrame, out_dir: str, run_ts: dt.datetime, buckets: int | None = None) -> dict[str, str]:
     """Write documents as XML (one element per person) and as stamped flat text, split by person bucket."""
     configured = nested.sparkSession.conf.get(BURST_BUCKETS_CONF, "200")
@@ -98,7 +122,7 @@ def deliver(nested: DataFrame, out_dir: str, run_ts: dt.datetime, buckets: int |
     bucket = F.pmod(F.xxhash64("person_id"), F.lit(n)).alias("burst")
     xml_path = f"{out_dir.rstrip('/')}/xml/{run_ts:%Y%m%d_%H%M%S}"
     text_path = f"{out_dir.rstrip('/')}/text/{text_file_name(run_ts)}"
-    docs = nested.select("*", bucket)
+    docs = nested.select(*_xml_columns(), bucket)
     (docs.repartition(n, "burst").write.mode("overwrite").format("xml")
      .option("rootTag", XML_ROOT_TAG).option("rowTag", XML_ROW_TAG).option("nullValue", "")
      .partitionBy("burst").save(xml_path))
@@ -142,7 +166,7 @@ def run_changes(t: Tables, store: RunStore, out_dir: str, as_of: dt.date, lang:
     This run's full snapshot is stored under a new run id; it becomes the
     next baseline only if every delivery of the changed documents succeeds.
     """
-    baseline_id = store.last_successful()
+    baseline_id = store.last_successful(run_ts)
     run_id = new_run_id(run_ts)
     store.log(run_id, run_ts, as_of, "STARTED")
     try:

@@ -23,6 +23,7 @@ from payweave.operators.joins import distinct_results, results_to_assignments
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
 from payweave.session import AUTO, resolve_output
+from payweave.sources.sinks import deliver_feed
 from payweave.sources.tables import Tables
 
 LEDGER_MAP_TYPE = "LEDGER_ACCOUNT_MAP"
@@ -246,8 +247,7 @@ def payroll_journal_job(spark: SparkSession, base_dir: str, period_names: Sequen
     out = payroll_journal(Tables(spark, base_dir), period_names, as_of, lang, legacy_fanout)
     target = resolve_output(spark, output_path, "journal")
     if target is not None:
-        from payweave.sources.sinks import write_delimited
-        write_delimited(out, target, single_file=True)
+        return deliver_feed(out, target, single_file=True, sort_by=[F.asc_nulls_last("Header_Memo")])
     return out
 
 

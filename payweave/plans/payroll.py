@@ -23,7 +23,7 @@ from payweave.operators.quantiles import kth_values, nearest_rank
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
 from payweave.session import AUTO, fresh_output_dir, resolve_output
-from payweave.sources.tables import HR_TABLES, SCHEMAS, Tables, blank_to_null, read_table
+from payweave.sources.tables import HR_TABLES, SCHEMAS, Tables, blank_to_null, read_table, table_path
 
 TOTAL = T.DecimalType(38, 2)
 MONEY = T.DecimalType(18, 2)
@@ -48,27 +48,34 @@ def bad_value_reason(v: str = "result_value"):
             .otherwise("not a number"))
 
 
-def payroll_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                           files_per_period: int = 16) -> DataFrame:
-    """Distinct result rows with parsed amounts; optionally written as clean and quarantine tables.
+def payroll_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct result rows with parsed amounts, optionally written to a table partitioned by pay period.
 
-    The clean table is partitioned by ``time_period_id`` and written with
-    dynamic partition overwrite, so a rerun replaces exactly the periods in the
-    input and leaves identical contents. Rows are spread over up to
-    ``files_per_period`` writer tasks per period by a hash of the result key,
-    so a period holding a large share of the rows is not written by one task.
+    The table is written with dynamic partition overwrite, so a rerun replaces
+    exactly the periods in the input. Rows that do not parse stay in it, marked
+    with a reason: ``ingested_results`` reads either kind, and a corrected
+    period loses its old marks with its old rows. Spark sizes the writer tasks
+    by the data, however large a period is.
     """
     rows = value_checks(distinct_results(read_table(spark, base_dir, "pay_results")))
-    if out_dir is not None:
-        clean_path = f"{out_dir.rstrip('/')}/pay_results_clean"
-        quarantine_path = f"{out_dir.rstrip('/')}/pay_results_quarantine"
-        spread = F.pmod(F.xxhash64("run_result_id", "input_name"), F.lit(files_per_period))
-        (rows.repartition("time_period_id", spread).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("time_period_id").parquet(clean_path))
-        (rows.where("bad_value").withColumn("reason", bad_value_reason())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("time_period_id").parquet(quarantine_path))
-    return rows
+    if out_dir is None:
+        return rows
+    marked = rows.withColumn("reason", F.when(F.col("bad_value"), bad_value_reason()))
+    (marked.hint("rebalance", "time_period_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("time_period_id").parquet(results_path(out_dir)))
+    periods = read_table(spark, base_dir, "pay_results").select("time_period_id").distinct()
+    written = spark.read.schema(marked.schema).parquet(results_path(out_dir))
+    return written.join(periods, "time_period_id", "left_semi").select(*rows.columns)
+
+
+def results_path(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/pay_results_checked"
+
+
+def ingested_results(spark: SparkSession, out_dir: str, quarantined: bool = False) -> DataFrame:
+    """The clean rows of an ingested results table, or with ``quarantined`` those whose value does not parse."""
+    rows = spark.read.parquet(results_path(out_dir))
+    return rows.where("bad_value") if quarantined else rows.where("not bad_value").drop("reason")
 
 
 def payroll_results_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = AUTO) -> DataFrame:
@@ -85,6 +92,7 @@ def hr_tables_load(spark: SparkSession, base_dir: str, out_dir: str | None = Non
                    tables: Iterable[str] = HR_TABLES) -> DataFrame:
     """Read each HR table with its schema, blank text to null, drop exact repeats, write it.
 
+    The written folder is laid out like ``base_dir``, so the feeds can read it.
     Returns one row of counts per table. ``rows_written`` is counted on the
     written table, so the figure is what downstream jobs will see.
     """
@@ -93,7 +101,7 @@ def hr_tables_load(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     for name in tables:
         src = read_table(spark, base_dir, name)
         cleaned = blank_to_null(src).distinct()
-        path = f"{target}/{name}"
+        path = table_path(target, name)
         cleaned.write.mode("overwrite").parquet(path)
         read = src.count()
         written = spark.read.schema(SCHEMAS[name]).parquet(path).count()

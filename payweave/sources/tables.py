@@ -122,10 +122,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-# Session setting naming a payroll results table already cleaned by the ingest job
-# (distinct rows, partitioned by pay period). When set, reports read it and skip
-# their own de-duplication shuffle of the fact table.
-CLEAN_RESULTS_CONF = "payweave.results.cleanPath"
 RESULT_KEY = ("run_result_id", "input_name")
 
 
@@ -146,18 +142,12 @@ class Tables:
 
         Copies of a result row are identical (the table promises rows equal in
         run result and input are copies), so filtering first is exact and lets
-        the predicate reach the scan. With ``payweave.results.cleanPath`` set to
-        the ingest job's clean table, that table is read instead and no
-        de-duplication shuffle runs.
+        the predicate reach the scan.
         """
-        clean = self.spark.conf.get(CLEAN_RESULTS_CONF, None)
-        if clean:
-            df = self.spark.read.parquet(clean).select(*SCHEMAS["pay_results"].fieldNames())
-        else:
-            df = self["pay_results"]
+        df = self["pay_results"]
         if condition is not None:
             df = df.where(condition)
-        return df if clean else df.dropDuplicates(list(RESULT_KEY))
+        return df.dropDuplicates(list(RESULT_KEY))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from payweave.plans import extract, extract_runs
 from payweave.plans.extract import DOC_COLUMNS, diff_documents, person_documents
-from payweave.sources.sinks import read_xml
 from payweave.sources.tables import Tables
 
 AS_OF = dt.date(2025, 3, 14)
@@ -80,7 +79,9 @@ def test_full_run_delivers_and_round_trips(spark, sf001, tmp_path):
     assert os.path.isdir(text_dir)
     nested_schema = extract.person_documents_nested(Tables(spark, sf001), AS_OF, "US").schema
     xml_root = os.path.join(out, "xml", "20250314_063000")
-    back = read_xml(spark, xml_root, extract_runs.XML_ROW_TAG, nested_schema)
+    back = extract_runs.read_documents(spark, xml_root, nested_schema)
+    sent = extract.person_documents_nested(Tables(spark, sf001), AS_OF, "US")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, sent.collect()))
     assert back.count() == n
     runs = extract_runs.RunStore(spark, store).runs().collect()
     assert [r["status"] for r in sorted(runs, key=lambda r: r["status"])] == ["STARTED", "SUCCESS"]
@@ -99,6 +100,15 @@ def test_changes_then_unchanged_rerun(spark, sf001, tmp_path):
     assert again.count() == 0
 
 
+def test_baseline_is_the_latest_earlier_run(spark, tmp_path):
+    store, day = extract_runs.RunStore(spark, str(tmp_path / "store")), dt.date(2025, 1, 1)
+    for run_id, hour in (("z-first", 5), ("a-second", 5), ("later", 9)):
+        store.log(run_id, dt.datetime(2025, 1, 1, hour), day, "SUCCESS")
+    assert store.last_successful(dt.datetime(2025, 1, 1, 6)) == "a-second"
+    assert store.last_successful(dt.datetime(2025, 1, 1, 5)) == "a-second"
+    assert store.last_successful() == "later"
+
+
 def test_failed_run_is_not_a_baseline(spark, sf001, tmp_path):
     store = str(tmp_path / "store")
     t = Tables(spark, sf001)

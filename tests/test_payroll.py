@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from collections import defaultdict
@@ -9,8 +10,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from payweave.plans import payroll
-from payweave.sources.tables import HR_TABLES, Tables
+from payweave.plans import census, payroll
+from payweave.sources.tables import HR_TABLES, SCHEMAS, Tables
 
 
 def test_approx_percentiles_within_rank_error(spark, sf001):
@@ -46,18 +47,32 @@ def test_approx_distinct_people_within_error(spark, sf001):
 
 def test_ingest_writes_partitions_and_rerun_is_identical(spark, sf001, tmp_path):
     out = str(tmp_path / "ingest")
+    columns = ["run_result_id", "input_name", "value_num", "bad_value"]
     rows = payroll.payroll_results_ingest(spark, sf001, out)
-    clean = spark.read.parquet(f"{out}/pay_results_clean")
-    first = sorted(map(tuple, clean.select("run_result_id", "input_name", "value_num", "bad_value").collect()))
-    payroll.payroll_results_ingest(spark, sf001, out)
-    again = spark.read.parquet(f"{out}/pay_results_clean")
-    assert sorted(map(tuple, again.select("run_result_id", "input_name", "value_num", "bad_value").collect())) == first
-    assert len(first) == rows.count()
-    parts = {p for p in os.listdir(f"{out}/pay_results_clean") if p.startswith("time_period_id=")}
-    assert len(parts) == rows.select("time_period_id").distinct().count()
-    q = spark.read.parquet(f"{out}/pay_results_quarantine")
-    assert q.count() == rows.where("bad_value").count()
+    first = sorted(map(tuple, rows.select(*columns).collect()))
+    assert first == sorted(map(tuple, payroll.payroll_results_ingest(spark, sf001).select(*columns).collect()))
+    again = payroll.payroll_results_ingest(spark, sf001, out)
+    assert sorted(map(tuple, again.select(*columns).collect())) == first
+    parts = {p for p in os.listdir(payroll.results_path(out)) if p.startswith("time_period_id=")}
+    assert len(parts) == again.select("time_period_id").distinct().count()
+    q = payroll.ingested_results(spark, out, quarantined=True)
+    assert q.count() == sum(r[3] for r in first) > 0
     assert {r[0] for r in q.select("reason").distinct().collect()} <= {"decimal comma", "not a number"}
+    assert payroll.ingested_results(spark, out).count() == len(first) - q.count()
+
+
+def test_corrected_period_leaves_the_quarantine(spark, tmp_path):
+    # made-up result row, first with a value that does not parse, then corrected
+    row = dict.fromkeys(SCHEMAS["pay_results"].fieldNames()) | {"run_result_id": 1, "input_name": "Pay Value",
+                                                                "time_period_id": 7}
+    out, left = str(tmp_path / "out"), []
+    for value in ("1,5", "1.5"):
+        folder = str(tmp_path / value)
+        spark.createDataFrame([row | {"result_value": value}], SCHEMAS["pay_results"]).write.parquet(
+            f"{folder}/pay_results.parquet")
+        payroll.payroll_results_ingest(spark, folder, out)
+        left.append(payroll.ingested_results(spark, out, quarantined=True).count())
+    assert left == [1, 0]
 
 
 def test_bad_value_rules(spark):
@@ -91,7 +106,6 @@ def test_hr_tables_load_counts(spark, tmp_path):
 
 
 def test_conflicting_input_values_fail(spark, tmp_path):
-    from payweave.sources.tables import SCHEMAS
     base = dict.fromkeys(SCHEMAS["pay_results"].fieldNames())
     a = dict(base, run_result_id=1, input_name="Pay Value", result_value="10", element_type_id=5)
     b = dict(a, result_value="11")
@@ -102,15 +116,15 @@ def test_conflicting_input_values_fail(spark, tmp_path):
         payroll.result_values_wide_job(spark, str(folder)).collect()
 
 
-def test_reports_can_read_the_ingested_clean_table(spark, sf001, tmp_path):
-    from payweave.sources.tables import CLEAN_RESULTS_CONF
-    out = str(tmp_path / "ingest")
-    payroll.payroll_results_ingest(spark, sf001, out)
-    base = sorted(map(tuple, payroll.payroll_cost_by_element_month_job(spark, sf001).collect()))
-    spark.conf.set(CLEAN_RESULTS_CONF, f"{out}/pay_results_clean")
-    try:
-        df = payroll.payroll_cost_by_element_month_job(spark, sf001)
-        assert "Exchange hashpartitioning(run_result_id" not in df._jdf.queryExecution().executedPlan().toString()
-        assert sorted(map(tuple, df.collect())) == base
-    finally:
-        spark.conf.unset(CLEAN_RESULTS_CONF)
+def test_feeds_run_on_the_loaded_folder(spark, sf001, tmp_path):
+    payroll.hr_tables_load(spark, sf001, str(tmp_path))
+    loaded = census.employee_census_job(spark, str(tmp_path), output_path=None)
+    assert loaded.count() == census.employee_census_job(spark, sf001, output_path=None).count() > 0
+
+
+def test_census_file_is_written_after_a_shuffle(spark, sf001, tmp_path):
+    rows = census.employee_census_job(spark, sf001, output_path=str(tmp_path / "census"))
+    files = [f for f in os.listdir(tmp_path / "census") if f.startswith("part-")]
+    assert len(files) == 1
+    with open(tmp_path / "census" / files[0]) as file:
+        assert sum(1 for _ in csv.reader(file)) == 1 + rows.count()
