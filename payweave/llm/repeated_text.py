@@ -19,6 +19,8 @@ LENGTH = 50
 GRAM = 16
 # Text in a group of documents.
 GROUP_BYTES = 8 << 20
+# Suffixes put in order at once, about; equal strings have equal marks and so meet in one turn.
+AT_ONCE = 500_000
 LAST = np.iinfo(np.int64).max
 FIELDS = ("order", "row", "at", "count", "text")
 
@@ -186,10 +188,15 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, group_bytes: int = GROU
                          data[spread(first[at], count + length - 1)]))
         hashes, rows, at, count, text = (np.concatenate(x) for x in zip(*held))
         begin = np.cumsum(count + length - 1) - count - length + 1
+        found, first_of = np.zeros(count.sum(), bool), np.cumsum(count) - count
         here = np.isin(hashes, shared)
-        found = np.zeros(count.sum(), bool)
-        found[np.repeat(here, count)] = repeats_earlier(
-            text, spread(begin[here], count[here]), np.repeat(order[rows[here]], count[here]), length)
+        turns = np.uint64(1 + count[here].sum() // AT_ONCE)
+        for turn in range(int(turns)):
+            some = np.flatnonzero(here & (hashes % turns == turn))
+            n = count[some]
+            found[spread(first_of[some], n)] = repeats_earlier(
+                text[spread(begin[some], n + length - 1)], spread(np.cumsum(n + length - 1) - n - length + 1, n),
+                np.repeat(order[rows[some]], n), length)
         stretch, place, size = runs(found, count)
         out.append((g % int(parts), g, b"", rows[stretch].tobytes(), (at[stretch] + place).tobytes(), size.tobytes(), b""))
         stretch, place, size = runs(~found, count)
