@@ -63,6 +63,6 @@ def uk_date_text(c: Column | str) -> Column:
     return F.date_format(_col(c), "dd/MM/yyyy")
 
 
-def payroll_line_memo(period_end: Column | str, suffix: str = " UK Payroll") -> Column:
+def payroll_line_memo(period_end: Column | str, suffix: Column | str = " UK Payroll") -> Column:
     """``Aug 25 UK Payroll``: English month abbreviation, two-digit year and a fixed suffix."""
     return F.concat(F.date_format(_col(period_end), "MMM yy"), F.lit(suffix))

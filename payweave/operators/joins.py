@@ -13,17 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
-def distinct_results(pay_results: DataFrame) -> DataFrame:
-    """Distinct payroll result rows.
-
-    The table promises that rows equal in ``(run_result_id, input_name)`` are
-    copies, so de-duplicating on that key equals whole-row ``distinct`` while
-    shuffling on two columns only.
-    """
-    return pay_results.dropDuplicates(["run_result_id", "input_name"])
-
-
 def primary_current_rows(assignments: DataFrame) -> DataFrame:
     """Primary (``primary_flag``), last-change-of-day assignment rows."""
     return assignments.where((F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y"))

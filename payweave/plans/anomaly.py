@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.functions.numbers import parse_amount
-from payweave.operators.joins import distinct_results
-from payweave.sources.tables import Tables
+from payweave.sources.tables import Tables, distinct_results
 
 UNIT_KEYS = ("person_id", "element_type_id", "time_period_id")
 # Floor of the element's spread on the log scale, so near-constant elements do not divide by ~0.
@@ -33,7 +32,8 @@ SKETCH_ACCURACY = 1000
 
 def pay_units(results: DataFrame) -> DataFrame:
     """Per (person, element, period): sum of numeric Pay Value results of completed actions."""
-    r = distinct_results(results.where((F.col("input_name") == "Pay Value") & (F.col("action_status") == "C")))
+    r = distinct_results(results.where((F.col("input_name") == "Pay Value") & (F.col("action_status") == "C")),
+                         *UNIT_KEYS, "result_value")
     r = r.withColumn("v", parse_amount("result_value")).where(F.col("v").isNotNull())
     return r.groupBy(*UNIT_KEYS).agg(F.sum("v").alias("amount"))
 

@@ -9,6 +9,7 @@ duplicate people and inconsistent postcodes.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,18 +44,33 @@ REFERENCES = (
 def orphan_references_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct dangling ids and the rows holding them, per reference (zero rows included)."""
     t = Tables(spark, base_dir)
-    parts = []
+
+    def values(table: str, labels: dict[str, str]) -> DataFrame:
+        """The non-null ids of several columns of one table, read in one pass: (label, id)."""
+        stacked = F.explode(F.array(*[F.struct(F.lit(label).alias("label"), F.col(col).alias("id"))
+                                      for label, col in labels.items()])).alias("v")
+        return t[table].select(stacked).select("v.*").where(F.col("id").isNotNull())
+
+    held, owned = {}, {}
     for src, col, owner, ocol in REFERENCES:
-        refs = t[src].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count("*").alias("_n"))
-        owners = t[owner].select(F.col(ocol).alias("_v")).distinct()
-        missing = refs.join(owners, "_v", "left_anti").agg(
-            F.count("*").alias("missing_values"), F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_affected"))
-        parts.append(missing.select(F.lit(f"{src}.{col}").alias("reference"), F.lit(f"{owner}.{ocol}").alias("owner"),
-                                    F.col("missing_values").cast("bigint"), F.col("rows_affected").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        held.setdefault(src, {})[f"{src}.{col}"] = col
+        owned.setdefault(owner, {})[f"{owner}.{ocol}"] = ocol
+    owner_of = F.create_map(*[F.lit(x) for src, col, owner, ocol in REFERENCES
+                              for x in (f"{src}.{col}", f"{owner}.{ocol}")])
+    refs = reduce(DataFrame.unionByName, [values(*x) for x in held.items()]).groupBy(
+        F.col("label").alias("reference"), "id").agg(F.count("*").alias("n")).withColumn(
+        "owner", owner_of[F.col("reference")])
+    owners = reduce(DataFrame.unionByName, [values(*x) for x in owned.items()]).distinct().select(
+        F.col("label").alias("owner"), "id", F.lit(True).alias("found"))
+    missing = F.col("found").isNull()
+    counts = refs.join(owners, ["owner", "id"], "left").groupBy("reference").agg(
+        F.count(F.when(missing, 1)).alias("missing_values"),
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("rows_affected"))
+    # References without any id have no rows above, but are part of the report.
+    listed = spark.range(1).select(F.explode(owner_of).alias("reference", "owner"))
+    return listed.join(counts, "reference", "left").select(
+        "reference", "owner", F.coalesce("missing_values", F.lit(0)).cast("bigint").alias("missing_values"),
+        F.coalesce("rows_affected", F.lit(0)).cast("bigint").alias("rows_affected"))
 
 
 def lookup_ambiguity_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payweave.functions.dates import in_month_of, month_bounds, valid_on
 from payweave.functions.numbers import minimal_text, parse_amount
-from payweave.operators.joins import distinct_results, results_to_assignments
+from payweave.operators.joins import results_to_assignments
 from payweave.operators.temporal import as_of as valid_as_of
 from payweave.operators.temporal import overlapping_pairs
 from payweave.plans import params
@@ -52,13 +52,10 @@ def element_groups(pay_elements: DataFrame, prefix: str) -> DataFrame:
                     F.replace(F.col("g.base_name"), F.lit(prefix), F.lit("")).alias("item_code"))
 
 
-def _month_results(t: Tables, first: dt.date, last: dt.date, pay_value_only: bool) -> DataFrame:
-    r = t.results(
-        (F.col("period_category") == "E") & (F.col("process_sub_date") >= F.lit(first))
-        & (F.col("process_sub_date") <= F.lit(last)))
-    if pay_value_only:
-        r = r.where(F.col("input_name") == "Pay Value")
-    return r
+def _submitted(first: dt.date, last: dt.date) -> Column:
+    """Monthly payroll submitted from ``first`` to ``last``."""
+    return ((F.col("period_category") == "E") & (F.col("process_sub_date") >= F.lit(first))
+            & (F.col("process_sub_date") <= F.lit(last)))
 
 
 def benefit_actual_costs_by_month(t: Tables, month_from: dt.date, month_to: dt.date, lang: str,
@@ -75,9 +72,8 @@ def benefit_actual_costs_by_month(t: Tables, month_from: dt.date, month_to: dt.d
     """
     first, _ = month_bounds(month_from)
     _, last = month_bounds(month_to)
-    res = _month_results(t, first, last, True).select(
-        "run_result_id", "input_name", "result_value", "element_type_id", "payroll_relationship_id",
-        "person_id", "assignment_id", "process_sub_date", "period_start_date")
+    res = t.results(_submitted(first, last) & (F.col("input_name") == "Pay Value"), "result_value", "element_type_id",
+                    "payroll_relationship_id", "person_id", "assignment_id", "process_sub_date", "period_start_date")
     matched = results_to_assignments(res, distinct_assignments(t.assignments),
                                      asg_cols=("assignment_id", "period_of_service_id"))
     groups = element_groups(t.pay_elements.where(F.col("language") == lang)
@@ -160,9 +156,9 @@ def benefit_zero_fill(t: Tables, as_of: dt.date, lang: str, item_type: str, pref
         "assignment_id", "person_id", "c.*")
 
     first, last = month_bounds(as_of)
-    res = _month_results(t, first, last, False).select(
-        "run_result_id", "input_name", "element_type_id", "payroll_relationship_id", "assignment_id",
-        "process_sub_date")
+    # Only whether an element had a result counts here, so the results' own keys are not needed.
+    res = t.pay_results.where(_submitted(first, last)).select(
+        "element_type_id", "payroll_relationship_id", "assignment_id", "process_sub_date").distinct()
     matched = results_to_assignments(res, distinct_assignments(t.assignments), asg_cols=("assignment_id",))
     groups = element_groups(t.pay_elements, prefix).select(
         F.col("element_type_id").alias("_el"), F.col("effective_start_date").alias("_gs"),
@@ -255,7 +251,6 @@ def benefit_takeup_by_item_job(spark: SparkSession, base_dir: str, as_of: dt.dat
     heads = distinct_assignments(t.assignments.where(
         valid_on(as_of) & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")
         & (F.col("assignment_status_type") == "ACTIVE"))).select("person_id").distinct()
-    headcount = heads.count()
     items = t.lookups.where((F.col("lookup_type") == item_type) & (F.col("language") == lang)).select(
         F.col("lookup_code").alias("ItemExternalID")).distinct()
     item_elements = element_groups(t.pay_elements, prefix).select(
@@ -265,11 +260,12 @@ def benefit_takeup_by_item_job(spark: SparkSession, base_dir: str, as_of: dt.dat
                 .join(item_elements, F.col("element_type_id") == F.col("_el"))
                 .select("_code", "person_id").distinct()
                 .groupBy("_code").agg(F.count("*").alias("enrolled")))
-    out = items.join(enrolled, F.col("ItemExternalID") == F.col("_code"), "left")
-    n = F.lit(headcount).cast("bigint")
+    out = items.join(enrolled, F.col("ItemExternalID") == F.col("_code"), "left").withColumn(
+        "headcount", heads.agg(F.count("*")).scalar())
+    n = F.col("headcount")
     enrolled_n = F.coalesce("enrolled", F.lit(0)).cast("bigint")
     return out.select(
-        "ItemExternalID", enrolled_n.alias("enrolled"), n.alias("headcount"),
+        "ItemExternalID", enrolled_n.alias("enrolled"), "headcount",
         F.when(n > 0, enrolled_n / n).cast("double").alias("takeup_rate"))
 
 

@@ -18,6 +18,8 @@ EMPLOYERS = ("Halvercombe Systems Ltd", "Halvercombe Systems Ireland Ltd")
 LANG = "US"
 # Pay periods a journal run is bound to.
 PERIOD_NAMES = ("3 2025 GB Monthly", "3 2025 IE Monthly")
+# When the journals of those periods were posted.
+POSTINGS = tuple((name, dt.datetime(2025, 4, 1)) for name in PERIOD_NAMES)
 # Benefit item codes live under this lookup type (the space is part of the name);
 # benefit groups are named after the code with this prefix.
 BENEFIT_ITEM_TYPE = "BENEFIT_ ITEM_CODES"

@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 
 from payweave.functions.dates import valid_on
 from payweave.functions.numbers import AMOUNT_PATTERN, AMOUNT_TYPE, is_blank, parse_amount
-from payweave.operators.joins import distinct_results, results_to_assignments
+from payweave.operators.joins import results_to_assignments
 from payweave.operators.quantiles import kth_values, nearest_rank
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
 from payweave.session import AUTO, fresh_output_dir, resolve_output
-from payweave.sources.tables import HR_TABLES, SCHEMAS, Tables, blank_to_null, read_table, table_path
+from payweave.sources.tables import (HR_TABLES, RESULT_KEY, SCHEMAS, Tables, blank_to_null, distinct_results, read_table,
+                                     table_path)
 
 TOTAL = T.DecimalType(38, 2)
 MONEY = T.DecimalType(18, 2)
@@ -118,26 +119,28 @@ def hr_tables_load_job(spark: SparkSession, base_dir: str, out_dir: str | None =
 def results_to_assignments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payroll result with the primary assignment rows it applies to on its submission date."""
     t = Tables(spark, base_dir)
-    res = t.results().select("run_result_id", "input_name", "payroll_relationship_id",
-                                                 "assignment_id", "process_sub_date")
+    res = t.results(None, "payroll_relationship_id", "assignment_id", "process_sub_date")
     m = results_to_assignments(res, distinct_assignments(t.assignments))
     return m.select("run_result_id", "input_name", F.col("asg_assignment_id").alias("assignment_id"),
                     F.col("asg_effective_start_date").alias("effective_start_date"),
                     F.col("asg_effective_sequence").alias("effective_sequence"), "by_wildcard")
 
 
-def _pay_values(t: Tables, completed: bool = True, monthly: bool = False) -> DataFrame:
-    r = t.results(F.col("input_name") == "Pay Value")
-    if completed:
-        r = r.where(F.col("action_status") == "C")
+def _pay_values(t: Tables, *columns: str, monthly: bool = False) -> DataFrame:
+    """Distinct Pay Value results of completed actions: their key, ``columns`` and the parsed amount ``v``."""
+    wanted = (F.col("input_name") == "Pay Value") & (F.col("action_status") == "C")
     if monthly:
-        r = r.where(F.col("period_category") == "E")
-    return r.withColumn("v", parse_amount("result_value"))
+        wanted = wanted & (F.col("period_category") == "E")
+    return t.results(wanted, *columns, "result_value").withColumn("v", parse_amount("result_value"))
+
+
+# What resolving a result to its assignments and placing it in a month needs.
+RESOLVED_BY = ("payroll_relationship_id", "assignment_id", "process_sub_date", "period_start_date", "person_id")
 
 
 def payroll_cost_by_element_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly totals per payroll and element from completed actions."""
-    r = _pay_values(Tables(spark, base_dir))
+    r = _pay_values(Tables(spark, base_dir), "period_start_date", "payroll_id", "element_type_id", "person_id")
     return r.groupBy(F.trunc("period_start_date", "MM").alias("month"), "payroll_id", "element_type_id").agg(
         F.count("*").alias("result_rows"), F.countDistinct("person_id").alias("persons"),
         F.sum("v").cast(TOTAL).alias("total"))
@@ -146,10 +149,7 @@ def payroll_cost_by_element_month_job(spark: SparkSession, base_dir: str) -> Dat
 def payroll_cost_by_department_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly cost per department of the assignment each result applies to on its submission date."""
     t = Tables(spark, base_dir)
-    r = _pay_values(t, monthly=True).select("run_result_id", "input_name", "payroll_relationship_id",
-                                            "assignment_id", "process_sub_date", "period_start_date",
-                                            "person_id", "v")
-    m = results_to_assignments(r, distinct_assignments(t.assignments),
+    m = results_to_assignments(_pay_values(t, *RESOLVED_BY, monthly=True), distinct_assignments(t.assignments),
                                asg_cols=("assignment_id", "organization_id"))
     return m.groupBy(F.trunc("period_start_date", "MM").alias("month"),
                      F.col("asg_organization_id").alias("organization_id")).agg(
@@ -159,15 +159,16 @@ def payroll_cost_by_department_month_job(spark: SparkSession, base_dir: str) ->
 def month_over_month_pay_variance_job(spark: SparkSession, base_dir: str, threshold_pct: float = 20) -> DataFrame:
     """Large month-over-month changes in a person's pay per element.
 
-    The previous month is found by an equi-join on (person, element, month),
-    not a window, so no task ever holds a whole element's history.
+    The previous month is the row before in a window of one person's months of
+    one element, a few dozen rows.
     """
-    r = _pay_values(Tables(spark, base_dir), monthly=True)
+    r = _pay_values(Tables(spark, base_dir), "person_id", "element_type_id", "period_start_date", monthly=True)
     totals = r.groupBy("person_id", "element_type_id", F.trunc("period_start_date", "MM").alias("month")).agg(
         F.sum("v").cast(TOTAL).alias("total")).where(F.col("total").isNotNull())
-    prev = totals.select("person_id", "element_type_id", F.add_months("month", 1).alias("month"),
-                         F.col("total").alias("previous_total"))
-    j = totals.withColumnRenamed("total", "current_total").join(prev, ["person_id", "element_type_id", "month"])
+    before = Window.partitionBy("person_id", "element_type_id").orderBy("month")
+    j = totals.select("*", F.col("total").alias("current_total"), F.lag("total").over(before).alias("previous_total"),
+                      F.lag("month").over(before).alias("_before")).where(
+        F.col("_before") == F.add_months("month", -1))
     cur, pre = F.col("current_total"), F.col("previous_total")
     # Both sides share one decimal type: comparing decimal(38,2) with decimal(38,6) widens to a
     # bounded common type that rounds the finer side and misses changes just above the threshold.
@@ -182,8 +183,8 @@ def month_over_month_pay_variance_job(spark: SparkSession, base_dir: str, thresh
 def retro_adjustments_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retroactive adjustments per period, element and retro component."""
     t = Tables(spark, base_dir)
-    r = t.results(
-        F.col("retro_component_id").isNotNull() & (F.col("input_name") == "Pay Value")).withColumn(
+    r = t.results(F.col("retro_component_id").isNotNull() & (F.col("input_name") == "Pay Value"), "time_period_id",
+                  "element_type_id", "retro_component_id", "person_id", "result_value").withColumn(
         "v", parse_amount("result_value"))
     return r.groupBy("time_period_id", "element_type_id", "retro_component_id").agg(
         F.count("*").alias("result_rows"), F.countDistinct("person_id").alias("persons"),
@@ -192,7 +193,7 @@ def retro_adjustments_summary_job(spark: SparkSession, base_dir: str) -> DataFra
 
 def year_to_date_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running year-to-date pay per person and element, month by month."""
-    r = _pay_values(Tables(spark, base_dir))
+    r = _pay_values(Tables(spark, base_dir), "person_id", "element_type_id", "period_end_date")
     m = r.groupBy("person_id", "element_type_id", F.trunc("period_end_date", "MM").alias("month")).agg(
         F.sum("v").alias("month_total"))
     w = (Window.partitionBy("person_id", "element_type_id", F.year("month")).orderBy("month")
@@ -204,35 +205,30 @@ def year_to_date_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def result_values_wide_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per run result with one column per input; fails on conflicting values of one input.
 
-    A single aggregate per run result pivots the inputs. Redelivered copies
-    agree, so an input conflicts exactly when its smallest and largest values
-    differ or when it has both null and non-null values; those counts and
-    extremes are plain hash-aggregate buffers, with no per-key sets.
+    The rows are dealt out by run result once. There, redelivered copies
+    collapse, so an input conflicts exactly when two of its rows are left, and
+    one hash aggregate pivots the numeric inputs. The reference texts are
+    joined to it, since text in an aggregate would sort every row.
     """
     rows = Tables(spark, base_dir).pay_results.select(
-        "run_result_id", "input_name", "result_value", "element_type_id", "payroll_rel_action_id", "time_period_id")
+        "run_result_id", "input_name", "result_value", "element_type_id", "payroll_rel_action_id",
+        "time_period_id").repartition("run_result_id").distinct()
     inputs = [*NUMERIC_INPUTS, (TEXT_INPUT, "reference")]
-    aggs = []
-    for name, col in inputs:
-        is_input = F.col("input_name") == name
-        value = F.when(is_input, F.col("result_value"))
-        aggs += [F.count(F.when(is_input, 1)).alias(f"_rows_{col}"), F.count(value).alias(f"_vals_{col}"),
-                 F.min(value).alias(f"_lo_{col}"), F.max(value).alias(f"_hi_{col}")]
+    aggs = [F.count(F.when(F.col("input_name") == name, 1)).alias(f"_rows_{col}") for name, col in inputs]
     aggs += [F.max(F.when(F.col("input_name") == name, parse_amount("result_value"))).alias(col)
              for name, col in NUMERIC_INPUTS]
     wide = rows.groupBy("run_result_id").agg(
         F.min("element_type_id").alias("element_type_id"),
         F.min("payroll_rel_action_id").alias("payroll_rel_action_id"),
         F.min("time_period_id").alias("time_period_id"), *aggs)
-    conflict = F.lit(False)
-    for _, col in inputs:
-        mixed = (F.col(f"_vals_{col}") > 0) & (F.col(f"_vals_{col}") < F.col(f"_rows_{col}"))
-        conflict = conflict | (F.col(f"_lo_{col}") != F.col(f"_hi_{col}")) | mixed
+    conflict = F.greatest(*[F.col(f"_rows_{col}") for _, col in inputs]) > 1
     guard = F.when(conflict, F.raise_error(F.concat(F.lit("conflicting values for run result "),
                                                     F.col("run_result_id").cast("string"))))
+    references = rows.where(F.col("input_name") == TEXT_INPUT).select("run_result_id", "result_value")
     out_cols = ["run_result_id", "element_type_id", "payroll_rel_action_id", "time_period_id",
                 *[col for _, col in NUMERIC_INPUTS], "reference"]
-    return wide.withColumn("reference", F.coalesce(guard.cast("string"), F.col("_hi_reference"))).select(*out_cols)
+    return wide.join(references, "run_result_id", "left").withColumn(
+        "reference", F.coalesce(guard.cast("string"), F.col("result_value"))).select(*out_cols)
 
 
 def _position_entries(t: Tables, as_of: dt.date) -> DataFrame:
@@ -271,29 +267,22 @@ def approx_pay_percentiles_by_position_job(spark: SparkSession, base_dir: str,
                                           for i, x in enumerate((10, 50, 90))])
 
 
-def approx_distinct_people_per_element_job(spark: SparkSession, base_dir: str, rsd: float = 0.01,
-                                           exact_below: int = 200) -> DataFrame:
-    """Distinct people paid per element and year from a HyperLogLog sketch; small groups counted exactly.
+def approx_distinct_people_per_element_job(spark: SparkSession, base_dir: str, log_entries: int = 13) -> DataFrame:
+    """Distinct people paid per element and year from a theta sketch.
 
-    Groups whose estimate is under ``exact_below`` are recounted exactly from
-    distinct (element, year, person) triples of those groups only.
+    The sketch keeps ``2 ** log_entries`` hashes: it counts exactly up to there
+    and with a relative error of about 1% beyond.
     """
-    r = Tables(spark, base_dir).pay_results.where(F.col("action_status") == "C").select(
-        "element_type_id", F.year("period_end_date").alias("year"), "person_id")
-    est = r.groupBy("element_type_id", "year").agg(F.approx_count_distinct("person_id", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("element_type_id", "year")
-    exact = (r.join(small, ["element_type_id", "year"], "left_semi").distinct()
-             .groupBy("element_type_id", "year").agg(F.count("*").alias("exact")))
-    out = est.join(exact, ["element_type_id", "year"], "left")
-    return out.select("element_type_id", F.col("year").cast("int").alias("year"),
-                      F.coalesce("exact", "est").cast("bigint").alias("people"))
+    r = Tables(spark, base_dir).pay_results.where(F.col("action_status") == "C")
+    return r.groupBy("element_type_id", F.year("period_end_date").alias("year")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("person_id", log_entries)).cast("bigint").alias("people"))
 
 
 def gross_to_net_reconciliation_job(spark: SparkSession, base_dir: str, lang: str = params.LANG) -> DataFrame:
     """Earnings minus deductions against reported net pay per completed action."""
     t = Tables(spark, base_dir)
-    r = t.results(F.col("action_status") == "C").withColumn(
-        "v", parse_amount("result_value"))
+    r = t.results(F.col("action_status") == "C", "payroll_rel_action_id", "element_type_id",
+                  "result_value").withColumn("v", parse_amount("result_value"))
     cls = t.pay_elements.where(F.col("language") == lang).groupBy(F.col("element_type_id").alias("_el")).agg(
         F.max("classification_name").alias("_cls"))
     j = r.join(cls, F.col("element_type_id") == F.col("_el"), "left")
@@ -342,14 +331,15 @@ def period_to_date_balances(results: DataFrame, feeds: DataFrame) -> DataFrame:
     each marker its value. A (relationship, period) holds a handful of
     actions, so the window's groups stay small.
     """
-    r = distinct_results(results).withColumn("v", parse_amount("result_value"))
     f = feeds.select(F.col("balance_name"), F.col("element_type_id").alias("_fe"),
                      F.col("input_name").alias("_fi"), F.col("scale").cast("int").alias("scale")).distinct()
-    fed = r.where(F.col("v").isNotNull()).join(
-        f, (F.col("element_type_id") == F.col("_fe")) & (F.col("input_name") == F.col("_fi")))
+    feeds_it = (F.col("element_type_id") == F.col("_fe")) & (F.col("input_name") == F.col("_fi"))
+    feeding = distinct_results(results.join(f, feeds_it, "left_semi"), "element_type_id", "result_value",
+                               "payroll_relationship_id", "time_period_id", "action_seq")
+    fed = feeding.withColumn("v", parse_amount("result_value")).where(F.col("v").isNotNull()).join(f, feeds_it)
     contrib = fed.groupBy("payroll_relationship_id", "time_period_id", "action_seq", "balance_name").agg(
         F.sum(F.col("v") * F.col("scale")).alias("amt"), F.count("*").alias("rows"))
-    actions = r.select("payroll_rel_action_id", "payroll_relationship_id", "time_period_id",
+    actions = results.select("payroll_rel_action_id", "payroll_relationship_id", "time_period_id",
                        "action_seq").distinct()
     balances = contrib.select("payroll_relationship_id", "time_period_id", "balance_name").distinct()
     markers = actions.join(balances, ["payroll_relationship_id", "time_period_id"]).select(
@@ -378,18 +368,19 @@ def feeds_frame(spark: SparkSession, feeds: Sequence[tuple[str, int, str, int]])
 
 
 def duplicate_result_rows_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Result rows delivered more than once, with the number of distinct versions."""
+    """Result rows delivered more than once, with the number of distinct versions.
+
+    Keys are counted first; only the few rows of repeated keys are compared in full.
+    """
     pr = Tables(spark, base_dir).pay_results
-    versions = pr.groupBy(*pr.columns).agg(F.count("*").alias("_c"))
-    g = versions.groupBy("run_result_id", "input_name").agg(
-        F.sum("_c").alias("copies"), F.count("*").alias("distinct_versions"))
-    return g.where(F.col("copies") > 1).select("run_result_id", "input_name", F.col("copies").cast("bigint"),
-                                               F.col("distinct_versions").cast("bigint"))
+    repeated = pr.groupBy(*RESULT_KEY).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    versions = pr.join(repeated, list(RESULT_KEY)).distinct()
+    return versions.groupBy(*RESULT_KEY, "copies").agg(F.count("*").alias("distinct_versions"))
 
 
 def unparseable_result_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null, blank and unparseable values per element and input (reference text excluded)."""
-    r = Tables(spark, base_dir).results(F.col("input_name") != TEXT_INPUT)
+    r = Tables(spark, base_dir).results(F.col("input_name") != TEXT_INPUT, "element_type_id", "result_value")
     v = F.col("result_value")
     g = r.groupBy("element_type_id", "input_name").agg(
         F.count(F.when(v.isNull(), 1)).alias("null_rows"),
@@ -407,7 +398,8 @@ def late_flags(df: DataFrame, lag_days: int) -> DataFrame:
 
 def late_payroll_results_job(spark: SparkSession, base_dir: str, lag_days: int = 7) -> DataFrame:
     """Results recorded well after their period was submitted, per period and element."""
-    r = late_flags(Tables(spark, base_dir).results(), lag_days).where("is_late")
+    late = late_flags(Tables(spark, base_dir).pay_results, lag_days).where("is_late")
+    r = distinct_results(late, "time_period_id", "element_type_id", "delay_days")
     return r.groupBy("time_period_id", "element_type_id").agg(
         F.count("*").alias("late_rows"), F.max("delay_days").cast("int").alias("max_delay_days"))
 
@@ -415,10 +407,8 @@ def late_payroll_results_job(spark: SparkSession, base_dir: str, lag_days: int =
 def payroll_cost_by_location_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly completed payroll cost per work location of the assignment each result applies to."""
     t = Tables(spark, base_dir)
-    r = _pay_values(t, monthly=True).select("run_result_id", "input_name", "payroll_relationship_id",
-                                            "assignment_id", "process_sub_date", "period_start_date",
-                                            "person_id", "v")
-    m = results_to_assignments(r, distinct_assignments(t.assignments), asg_cols=("assignment_id", "location_id"))
+    m = results_to_assignments(_pay_values(t, *RESOLVED_BY, monthly=True), distinct_assignments(t.assignments),
+                               asg_cols=("assignment_id", "location_id"))
     return m.groupBy(F.trunc("period_start_date", "MM").alias("month"),
                      F.col("asg_location_id").alias("location_id")).agg(
         F.countDistinct("person_id").alias("persons"), F.sum("v").cast(TOTAL).alias("total"))
@@ -433,9 +423,7 @@ def leaver_pay_after_termination_job(spark: SparkSession, base_dir: str) -> Data
     overpayment). One row per (pay period, element) with such results.
     """
     t = Tables(spark, base_dir)
-    r = _pay_values(t).select("run_result_id", "input_name", "payroll_relationship_id", "assignment_id",
-                              "process_sub_date", "period_start_date", "time_period_id", "element_type_id",
-                              "person_id", "v")
+    r = _pay_values(t, *RESOLVED_BY, "time_period_id", "element_type_id")
     m = results_to_assignments(r, distinct_assignments(t.assignments),
                                asg_cols=("assignment_id", "period_of_service_id"))
     sp = t.service_periods.dropDuplicates(["period_of_service_id"]).select(
@@ -443,7 +431,7 @@ def leaver_pay_after_termination_job(spark: SparkSession, base_dir: str) -> Data
     late = m.join(sp, F.col("asg_period_of_service_id") == F.col("_pos")).where(
         F.col("_term") < F.col("period_start_date"))
     # A wildcard result can match several assignments of one leaver; count each result once.
-    once = late.dropDuplicates(["run_result_id", "input_name"])
+    once = distinct_results(late, "time_period_id", "element_type_id", "person_id", "v")
     return once.groupBy("time_period_id", "element_type_id").agg(
         F.count("*").alias("result_rows"), F.countDistinct("person_id").alias("persons"),
         F.sum("v").cast(TOTAL).alias("total"))

@@ -125,6 +125,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 RESULT_KEY = ("run_result_id", "input_name")
 
 
+def distinct_results(results: DataFrame, *columns: str) -> DataFrame:
+    """Distinct payroll result rows, reduced to their key and ``columns`` (all columns if none are named).
+
+    Rows equal in run result and input are copies, so filter them first. The
+    kept columns are all grouping keys, which Spark de-duplicates by hash; a
+    de-duplication on the key alone would carry text in aggregate buffers and
+    sort the fact table instead.
+    """
+    if columns:
+        results = results.select(*dict.fromkeys((*RESULT_KEY, *columns)))
+    return results.distinct()
+
+
 class Tables:
     """Lazy, cached access to the named tables of one folder.
 
@@ -137,17 +150,14 @@ class Tables:
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
 
-    def results(self, condition=None) -> DataFrame:
-        """Distinct payroll result rows, filtered by ``condition`` before de-duplication.
+    def results(self, condition=None, *columns: str) -> DataFrame:
+        """Distinct payroll results with their key and ``columns``, filtered before de-duplication.
 
-        Copies of a result row are identical (the table promises rows equal in
-        run result and input are copies), so filtering first is exact and lets
+        Copies of a result are identical, so filtering first is exact and lets
         the predicate reach the scan.
         """
         df = self["pay_results"]
-        if condition is not None:
-            df = df.where(condition)
-        return df.dropDuplicates(list(RESULT_KEY))
+        return distinct_results(df if condition is None else df.where(condition), *columns)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
