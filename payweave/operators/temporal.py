@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweave.functions.dates import valid_on
@@ -93,3 +93,31 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str], start: str, end: str)
     later = (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & (F.col("a_row") < F.col("b_row")))
     j = a.join(b, cond + [F.col("b_s") <= F.col("a_e")]).where(later)
     return j.drop("_y", "_yb")
+
+
+def split_at_changes(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Each key's time cut at every start and after every end of its rows: (keys, valid_from, valid_to).
+
+    Pieces that no row covers, between two histories, are included.
+    """
+    cuts = df.select(*keys, F.explode(F.array(F.col(start), F.date_add(end, 1))).alias("valid_from")).distinct()
+    following = Window.partitionBy(*keys).orderBy("valid_from")
+    return cuts.withColumn("valid_to", F.date_sub(F.lead("valid_from").over(following), 1)).where(
+        F.col("valid_to").isNotNull())
+
+
+def merge_versions(df: DataFrame, keys: Sequence[str], columns: Sequence[str], start: str, end: str) -> DataFrame:
+    """Versions without overlaps, where adjoining ones of equal ``columns`` (null equals null) become one.
+
+    A version starts a new run unless it begins the day after the one before
+    ends, with the same values; runs are numbered by a running sum.
+    """
+    history = Window.partitionBy(*keys).orderBy(start)
+    same = F.col(start) == F.date_add(F.lag(end).over(history), 1)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(history))
+    runs = df.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn(
+        "_run", F.sum("_new").over(history.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*keys, "_run").agg(
+        F.min(start).alias(start), F.max_by(end, start).alias(end), *[F.first(c).alias(c) for c in columns],
+    ).select(*keys, start, end, *columns)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payweave.functions.dates import in_month_of, month_bounds, valid_on
+from payweave.functions.exact import ratio_round
 from payweave.functions.numbers import minimal_text, parse_amount
 from payweave.operators.joins import results_to_assignments
 from payweave.operators.temporal import as_of as valid_as_of
@@ -27,6 +28,7 @@ from payweave.sources.tables import Tables
 
 COST_KEYS = ("EmployeeNumber", "CategoryKey", "ItemExternalID", "ItemName", "Type")
 MONEY = T.DecimalType(18, 2)
+FORECAST = T.DecimalType(38, 2)
 
 
 def person_numbers(persons: DataFrame) -> DataFrame:
@@ -243,25 +245,36 @@ def benefit_enrolment_reconciliation_job(spark: SparkSession, base_dir: str,
     return a.unionByName(b)
 
 
+def item_codes(t: Tables, lang: str, item_type: str) -> DataFrame:
+    """Every benefit item's code, once."""
+    return t.lookups.where((F.col("lookup_type") == item_type) & (F.col("language") == lang)).select(
+        F.col("lookup_code").alias("ItemExternalID")).distinct()
+
+
+def active_people(t: Tables, as_of: dt.date) -> DataFrame:
+    """Ids of people with an active primary assignment on ``as_of``."""
+    return t.assignments.where(
+        valid_on(as_of) & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")
+        & (F.col("assignment_status_type") == "ACTIVE")).select("person_id").distinct()
+
+
+def enrolled_people(t: Tables, as_of: dt.date, prefix: str) -> DataFrame:
+    """Active people enrolled in an element of each item's group on ``as_of``: (ItemExternalID, person_id), once."""
+    item_elements = element_groups(t.pay_elements, prefix).select(
+        F.col("item_code").alias("ItemExternalID"), "element_type_id").distinct()
+    entries = valid_as_of(t.element_entries, as_of).select("person_id", "element_type_id")
+    return (entries.join(active_people(t, as_of), "person_id", "left_semi").join(item_elements, "element_type_id")
+            .select("ItemExternalID", "person_id").distinct())
+
+
 def benefit_takeup_by_item_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF,
                                lang: str = params.LANG, item_type: str = params.BENEFIT_ITEM_TYPE,
                                prefix: str = params.BENEFIT_GROUP_PREFIX) -> DataFrame:
     """Share of current employees enrolled in each benefit item."""
     t = Tables(spark, base_dir)
-    heads = distinct_assignments(t.assignments.where(
-        valid_on(as_of) & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")
-        & (F.col("assignment_status_type") == "ACTIVE"))).select("person_id").distinct()
-    items = t.lookups.where((F.col("lookup_type") == item_type) & (F.col("language") == lang)).select(
-        F.col("lookup_code").alias("ItemExternalID")).distinct()
-    item_elements = element_groups(t.pay_elements, prefix).select(
-        F.col("item_code").alias("_code"), F.col("element_type_id").alias("_el")).distinct()
-    entries = valid_as_of(t.element_entries, as_of).select("person_id", "element_type_id")
-    enrolled = (entries.join(heads, "person_id", "left_semi")
-                .join(item_elements, F.col("element_type_id") == F.col("_el"))
-                .select("_code", "person_id").distinct()
-                .groupBy("_code").agg(F.count("*").alias("enrolled")))
-    out = items.join(enrolled, F.col("ItemExternalID") == F.col("_code"), "left").withColumn(
-        "headcount", heads.agg(F.count("*")).scalar())
+    enrolled = enrolled_people(t, as_of, prefix).groupBy("ItemExternalID").agg(F.count("*").alias("enrolled"))
+    out = item_codes(t, lang, item_type).join(enrolled, "ItemExternalID", "left").withColumn(
+        "headcount", active_people(t, as_of).agg(F.count("*")).scalar())
     n = F.col("headcount")
     enrolled_n = F.coalesce("enrolled", F.lit(0)).cast("bigint")
     return out.select(
@@ -269,6 +282,38 @@ def benefit_takeup_by_item_job(spark: SparkSession, base_dir: str, as_of: dt.dat
         F.when(n > 0, enrolled_n / n).cast("double").alias("takeup_rate"))
 
 
+def benefit_cost_forecast_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF,
+                              lang: str = params.LANG, item_type: str = params.BENEFIT_ITEM_TYPE,
+                              prefix: str = params.BENEFIT_GROUP_PREFIX) -> DataFrame:
+    """Next month's expected cost per benefit item.
+
+    People enrolled both on ``as_of`` and on the first of next month are
+    expected to cost what they cost this month; those without a cost this month
+    get the item's mean cost per employee number.
+    """
+    t = Tables(spark, base_dir)
+    month = month_bounds(as_of)[1] + dt.timedelta(days=1)
+    enrolled = enrolled_people(t, as_of, prefix).join(
+        enrolled_people(t, month, prefix), ["ItemExternalID", "person_id"], "left_semi")
+    costs = benefit_actual_costs(t, as_of, lang, item_type, prefix).groupBy("ItemExternalID", "EmployeeNumber").agg(
+        F.sum("EmployeeCost").alias("cost")).where(F.col("cost").isNotNull())
+    by_person = costs.join(person_numbers(t.persons), F.col("EmployeeNumber") == F.col("person_number")).groupBy(
+        "ItemExternalID", "person_id").agg(F.sum("cost").alias("cost"))
+    priced = enrolled.join(by_person, ["ItemExternalID", "person_id"], "left").groupBy("ItemExternalID").agg(
+        F.count("*").alias("enrolled"), F.count(F.when(F.col("cost").isNull(), 1)).alias("unpriced"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast(FORECAST).alias("known"))
+    usual = costs.groupBy("ItemExternalID").agg(F.count("*").alias("n"), F.sum("cost").cast(FORECAST).alias("total"))
+    out = item_codes(t, lang, item_type).join(priced, "ItemExternalID", "left").join(usual, "ItemExternalID", "left")
+    # known + unpriced * total / n as one fraction, so that it is rounded once.
+    expected = ratio_round((F.col("known") * F.col("n") + F.col("unpriced") * F.col("total")).cast(FORECAST), 2,
+                           F.col("n"), 0, 2, FORECAST)
+    forecast = F.when(F.coalesce("unpriced", F.lit(0)) == 0, F.coalesce("known", F.lit(0))).otherwise(expected)
+    return out.select(F.lit(month).alias("month"), "ItemExternalID",
+                      F.coalesce("enrolled", F.lit(0)).cast("bigint").alias("enrolled"),
+                      F.coalesce("unpriced", F.lit(0)).cast("bigint").alias("unpriced"),
+                      forecast.cast(FORECAST).alias("forecast_cost"))
+
+
 def concurrent_entries_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overlapping element entries of the same person and element (they double unguarded costs).
 

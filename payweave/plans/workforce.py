@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from payweave.functions.dates import lit_date, month_bounds, valid_on
 from payweave.operators.joins import attach_unit_name
 from payweave.operators.quantiles import kth_values
-from payweave.operators.temporal import latest_version
+from payweave.operators.temporal import latest_version, merge_versions
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments, distinct_persons
 from payweave.sources.tables import Tables
@@ -171,25 +171,9 @@ TRACKED = ("organization_id", "position_id", "location_id", "assignment_status_t
 
 
 def assignment_daily_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One version per assignment and day, adjacent versions with equal tracked attributes merged.
-
-    Gaps-and-islands: a row starts a new island unless it begins the day
-    after the previous row ends with the same tracked attributes (null-safe);
-    islands are numbered by a running sum and collapsed with one aggregate.
-    """
+    """One version per assignment and day, adjacent versions with equal tracked attributes merged."""
     a = distinct_assignments(Tables(spark, base_dir).assignments.where(F.col("effective_latest_change") == "Y"))
     a = a.select("assignment_id", "effective_start_date", "effective_sequence", "effective_end_date", *TRACKED)
     daily = latest_version(a, ["assignment_id", "effective_start_date"], ["effective_sequence"])
-    w = Window.partitionBy("assignment_id").orderBy("effective_start_date")
-    same = F.lit(True)
-    for c in TRACKED:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    contiguous = F.col("effective_start_date") == F.date_add(F.lag("effective_end_date").over(w), 1)
-    flagged = daily.withColumn("_new", F.when(contiguous & same, 0).otherwise(1))
-    islands = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return islands.groupBy("assignment_id", "_island").agg(
-        F.min("effective_start_date").alias("effective_start_date"),
-        F.max_by("effective_end_date", "effective_start_date").alias("effective_end_date"),
-        *[F.first(c).alias(c) for c in TRACKED],
-    ).select("assignment_id", "effective_start_date", "effective_end_date", "organization_id", "position_id",
-             "location_id", "assignment_status_type", "normal_hours", "primary_flag")
+    merged = merge_versions(daily, ["assignment_id"], TRACKED, "effective_start_date", "effective_end_date")
+    return merged.select("assignment_id", "effective_start_date", "effective_end_date", *TRACKED)
