@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Keeps the state of streams on disk instead of in executor memory.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "payweave") -> SparkSession:
     """A local session with the settings the jobs are tuned for.
 
@@ -23,6 +27,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.driver.memory", os.environ.get("PAYWEAVE_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
