@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payweave.plans import params
-from payweave.plans.extract import (DOC_COLUMNS, PERSON_FIELDS, diff_documents, documents_to_columns, flatten_documents,
-                                    person_documents_nested)
+from payweave.plans.extract import (DOC_COLUMNS, FLAT_FIELDS, PERSON_FIELDS, diff_documents, documents_to_columns,
+                                    flatten_documents, person_documents_nested)
 from payweave.session import fresh_output_dir
 from payweave.sources.sinks import read_xml, write_delimited
 from payweave.sources.tables import Tables
@@ -44,9 +44,9 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-def text_file_name(run_ts: dt.datetime, stem: str = "person_extract") -> str:
+def run_file_name(run_ts: dt.datetime, kind: str) -> str:
     """Delivery name stamped ``day_month_yy_hour_minute_second``."""
-    return f"{stem}_{run_ts:%d_%m_%y_%H_%M_%S}.csv"
+    return f"person_extract_{run_ts:%d_%m_%y_%H_%M_%S}.{kind}"
 
 
 class RunStore:
@@ -70,7 +70,10 @@ class RunStore:
     def runs(self) -> DataFrame:
         try:
             return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            # Only a store without runs is empty; an unreadable one must not pass for it.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], RUN_SCHEMA)
 
     def last_successful(self, until: dt.datetime | None = None) -> str | None:
@@ -115,19 +118,21 @@ def read_documents(spark: SparkSession, xml_path: str, schema: T.StructType) ->
         *[F.coalesce(F.col(c), F.array().cast(schema[c].dataType)).alias(c) for c in LISTS])
 
 
-def deliver(nested: DataFrame, out_dir: str, run_ts: dt.datetime, buckets: int | None = None) -> dict[str, str]:
-    """Write documents as XML (one element per person) and as stamped flat text, split by person bucket."""
+def deliver(nested: DataFrame, out_dir: str, run_ts: dt.datetime, buckets: int | None = None,
+            compression: str | None = None) -> dict[str, str]:
+    """Write documents as XML (one element per person) and as stamped flat text, both split by person bucket."""
     configured = nested.sparkSession.conf.get(BURST_BUCKETS_CONF, "200")
     n = buckets or (int(configured) if str(configured).isdigit() else 200)
     bucket = F.pmod(F.xxhash64("person_id"), F.lit(n)).alias("burst")
-    xml_path = f"{out_dir.rstrip('/')}/xml/{run_ts:%Y%m%d_%H%M%S}"
-    text_path = f"{out_dir.rstrip('/')}/text/{text_file_name(run_ts)}"
+    xml_path = f"{out_dir.rstrip('/')}/xml/{run_file_name(run_ts, 'xml')}"
+    text_path = f"{out_dir.rstrip('/')}/text/{run_file_name(run_ts, 'csv')}"
     docs = nested.select(*_xml_columns(), bucket)
     (docs.repartition(n, "burst").write.mode("overwrite").format("xml")
      .option("rootTag", XML_ROOT_TAG).option("rowTag", XML_ROW_TAG).option("nullValue", "")
-     .partitionBy("burst").save(xml_path))
+     .option("compression", compression or "none").partitionBy("burst").save(xml_path))
     flat = flatten_documents(nested)
-    write_delimited(flat, text_path)
+    write_delimited(flat.withColumn("burst", F.pmod(F.xxhash64(F.col("Person_Id").cast("bigint")), F.lit(n))),
+                    text_path, compression=compression, split_by="burst")
     return {"xml": xml_path, "text": text_path}
 
 
@@ -212,3 +217,33 @@ def person_extract_changes_job(spark: SparkSession, base_dir: str, store_path: s
     store = RunStore(spark, store_path)
     return run_changes(Tables(spark, base_dir), store, out_dir or _default_dir(spark, "out"), as_of, lang, run_ts,
                        emit_removed)
+
+
+def person_bursts(nested: DataFrame) -> DataFrame:
+    """Each person's own delivery: a complete delimited text with a header, and their XML element.
+
+    Text values are always quoted, so that line breaks and spaces at their ends survive.
+    """
+    flat = flatten_documents(nested)
+    line = F.to_csv(F.struct(*FLAT_FIELDS), {"quoteAll": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                                             "ignoreTrailingWhiteSpace": "false"})
+    texts = flat.groupBy(F.col("Person_Id").cast("bigint").alias("person_id")).agg(
+        F.sort_array(F.collect_list(line)).alias("lines"))
+    xml = F.to_xml(F.struct(*_xml_columns()), {"rowTag": XML_ROW_TAG, "nullValue": ""})
+    return nested.select("person_id", xml.alias("xml_document")).join(texts, "person_id").select(
+        "person_id", F.array_join(F.concat(F.array(F.lit(",".join(FLAT_FIELDS))), "lines"), "\n").alias("text_document"),
+        "xml_document", F.size("lines").cast("bigint").alias("flat_rows"))
+
+
+def person_extract_bursts_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF,
+                              lang: str = params.LANG, run_ts: dt.datetime = params.RUN_TS, compress: bool = True,
+                              out_dir: str | None = None) -> DataFrame:
+    """Person extract split by person: everyone's own text and XML document, also stored as compressed files.
+
+    The stored files hold the people of one bucket each.
+    """
+    target = (out_dir or _default_dir(spark, "bursts")).rstrip("/")
+    person_documents_nested(Tables(spark, base_dir), as_of, lang).write.mode("overwrite").parquet(f"{target}/documents")
+    stored = spark.read.parquet(f"{target}/documents")
+    deliver(stored, target, run_ts, compression="gzip" if compress else None)
+    return person_bursts(stored)

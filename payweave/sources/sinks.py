@@ -24,19 +24,22 @@ def _flat_text(df: DataFrame) -> DataFrame:
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
                     single_file: bool = False, sort_by: Sequence[Column] = (), mode: str = "overwrite",
-                    compression: str | None = None) -> None:
+                    compression: str | None = None, split_by: str | None = None) -> None:
     """Write rows as delimited text with a header row.
 
     Leading and trailing spaces are kept (the journal uses ``' '`` for blank
     fields), quotes are doubled, and an empty string stays distinguishable from
     null. ``sort_by`` orders the rows over the part files, or within the one file
     of ``single_file``. The shuffle before that file's writer leaves the work
-    that computes the rows spread over the cluster.
+    that computes the rows spread over the cluster. ``split_by`` gives each value
+    of that column its own folder and file.
     """
     if single_file:
         df = df.repartition(1)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by) if single_file else df.orderBy(*sort_by)
+    if split_by:
+        df = df.repartition(split_by)
     out = _flat_text(df)
     writer = (out.write.mode(mode)
               .option("header", str(header).lower())
@@ -49,6 +52,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
               .option("nullValue", ""))
     if compression:
         writer = writer.option("compression", compression)
+    if split_by:
+        writer = writer.partitionBy(split_by)
     writer.csv(path)
 
 

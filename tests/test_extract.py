@@ -78,7 +78,7 @@ def test_full_run_delivers_and_round_trips(spark, sf001, tmp_path):
     text_dir = os.path.join(out, "text", "person_extract_14_03_25_06_30_00.csv")
     assert os.path.isdir(text_dir)
     nested_schema = extract.person_documents_nested(Tables(spark, sf001), AS_OF, "US").schema
-    xml_root = os.path.join(out, "xml", "20250314_063000")
+    xml_root = os.path.join(out, "xml", "person_extract_14_03_25_06_30_00.xml")
     back = extract_runs.read_documents(spark, xml_root, nested_schema)
     sent = extract.person_documents_nested(Tables(spark, sf001), AS_OF, "US")
     assert sorted(map(repr, back.collect())) == sorted(map(repr, sent.collect()))
