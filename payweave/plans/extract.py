@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payweave.functions.dates import lit_date, valid_on
 from payweave.functions.text import first_space_last
