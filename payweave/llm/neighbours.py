@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import islice, product
 from typing import NamedTuple
 
 import numpy as np
@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payweave.llm.common import stored, table
+from payweave.session import fresh_output_dir
 
 NEAREST = 10
 # Every hundredth vector is a query.
 QUERY_STEP = 100
+# Numbers in a block of queries that is compared with all vectors.
+BLOCK = 1_000_000
 
 
 class Hashing(NamedTuple):
@@ -88,6 +91,45 @@ def matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
+def closest(ids: np.ndarray, far: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` ids with the smallest distances, and these; ties go to the smaller id."""
+    best = np.lexsort((ids, far))[:most]
+    return ids[best], far[best]
+
+
+def distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
+    apart = points - point
+    return np.sqrt(np.einsum("ij,ij->i", apart, apart))
+
+
+def compared_with_all(rows: DataFrame, queries: DataFrame, size: int, most: int) -> DataFrame:
+    """The ``most`` nearest of ``rows`` to each of ``queries``, once for every task: rep, vec_id and score.
+
+    Each block of queries goes to all tasks, so the vectors stay where they are. The work is the number
+    of queries times that of vectors.
+    """
+    spark, waiting = rows.sparkSession, queries.select("vec_id", "embedding").toLocalIterator()
+    path, schema = fresh_output_dir(spark, "compared"), "rep long, vec_id long, score double"
+    spark.createDataFrame([], schema).write.parquet(path)
+    while block := list(islice(waiting, max(1, BLOCK // size))):
+        names, points = np.array([q.vec_id for q in block]), np.array([q.embedding for q in block])
+
+        def scanned(batches: Iterator[pa.RecordBatch], names: np.ndarray = names,
+                    points: np.ndarray = points) -> Iterator[pa.RecordBatch]:
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(points)
+            for b in batches:
+                ids, here = b["vec_id"].to_numpy(), matrix(b["embedding"], size)
+                best = [closest(np.append(near, ids), np.append(far, distances(here, point)), most)
+                        for (near, far), point in zip(best, points)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(names, [len(near) for near, _ in best])),
+                 pa.array(np.concatenate([near for near, _ in best])),
+                 pa.array(np.concatenate([far for _, far in best]))], ["rep", "vec_id", "score"])
+
+        rows.select("vec_id", "embedding").mapInArrow(scanned, schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, tables: int = 4, hashes: int = 10,
             width: float = 2.5, probes: int = 600, most: int = 100_000) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries``: query_id, rank, vec_id and score.
@@ -101,7 +143,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, tables: in
     Of equal vectors only the k + 1 smallest ids are indexed, which no result can exceed, and equal
     queries are searched once. A bucket with over ``most`` vectors is split among several tasks, and
     queries visit all its parts. Vectors that ``usable`` leaves out take no part on either side, and
-    repeated rows count once. A query gets fewer than ``k`` rows only if its buckets hold fewer.
+    repeated rows count once. Queries whose buckets hold too few vectors, as in small tables or far from
+    all others, are compared with all vectors: a query gets fewer than ``k`` rows only if there are fewer.
     """
     spark = vectors.sparkSession
     rows, size, scale = usable(vectors)
@@ -178,19 +221,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, tables: in
                 for a, b in zip(np.searchsorted(code, codes), np.searchsorted(code, codes, "right")):
                     met[local[a:b]] = True
                 met = np.flatnonzero(met)
-                apart = points[met] - point
-                far = np.sqrt(np.einsum("ij,ij->i", apart, apart))
-                best = np.lexsort((ids[met], far))[:k + 1]
-                found += zip([name] * len(best), ids[met[best]].tolist(), far[best].tolist())
+                near, far = closest(ids[met], distances(points[met], point), k + 1)
+                found += zip([name] * len(near), near.tolist(), far.tolist())
             yield pa.RecordBatch.from_pydict({c: [f[i] for f in found] for i, c in enumerate(("rep", "vec_id", "score"))},
                                              pa.schema([("rep", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
     schema = "part int, query boolean, vec_id long, embedding array<double>, codes array<long>"
     met = index.mapInArrow(dealt, schema).union(distinct.select("vec_id", "embedding").mapInArrow(visiting, schema))
-    found = (met.repartitionById(parts, "part").mapInArrow(searched, "rep long, vec_id long, score double")
-             .dropDuplicates(["rep", "vec_id"]))
-    closest = Window.partitionBy("rep").orderBy("score", "vec_id")
-    found = found.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= k + 1)
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("rep").orderBy("score", "vec_id")
+        return (found.dropDuplicates(["rep", "vec_id"]).withColumn("place", F.row_number().over(order))
+                .where(F.col("place") <= k + 1))
+
+    found = stored(best(met.repartitionById(parts, "part").mapInArrow(searched, "rep long, vec_id long, score double")),
+                   "found")
+    # One more than k, as a query may have found itself.
+    full = found.where(F.col("place") == k + 1).select(F.col("rep").alias("vec_id"))
+    short = stored(distinct.join(full, "vec_id", "left_anti"), "short")
+    if not short.isEmpty():
+        whole = best(compared_with_all(rows, short, size, k + 1))
+        found = found.join(full.withColumnRenamed("vec_id", "rep"), "rep", "left_semi").unionByName(whole)
     names = asked.withColumnRenamed("vec_id", "query_id").join(
         distinct.withColumnRenamed("vec_id", "rep"), "embedding").select("query_id", "rep")
     own = Window.partitionBy("query_id").orderBy("place")

@@ -121,3 +121,17 @@ def test_neighbours_reach_recall(spark):
         hits += len(set(np.lexsort((np.arange(1500), far))[:10]) & set(ids))
     assert hits >= 0.9 * 10 * len(found)
     assert found[50] == [3, *range(40, 49)]
+
+
+def test_queries_with_few_vectors_in_reach_still_get_all_neighbours(spark):
+    rng = np.random.default_rng(6)
+    few, many = rng.normal(size=(8, 16)), rng.normal(size=(600, 16))
+    many[:5] *= 40
+    for points, asked in ((few, 8), (many, 5)):
+        vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+        found = defaultdict(list)
+        for r in neighbours.nearest(vectors, vectors.where(F.col("vec_id") < asked)).orderBy("query_id", "rank").collect():
+            found[r.query_id].append(r.vec_id)
+        for q in range(asked):
+            far = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+            assert found[q] == [i for i in np.argsort(far) if i != q][:10]
