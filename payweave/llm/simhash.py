@@ -129,21 +129,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_distance: int = 2
     a group; a null id never names a group unless it holds nothing else. An empty table gives an empty
     result, and columns other than doc_id and text are ignored.
 
-    Returns doc_id, row_key, fingerprint (long) and component_id, the group's smallest doc_id.
+    Returns doc_id, row_key, fingerprint (long), root and component_id, the group's smallest doc_id. Only
+    root, a fingerprint of the group, tells groups apart: ids may be null or repeated.
     """
     rows = stored(fingerprints(docs, words), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(near_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = members.join(groups, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "row_key", "fingerprint", "component_id")
+    named = members.join(groups, "root").select("fingerprint", "root", "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", "row_key", "fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates (the smallest id), all columns kept."""
     groups = near_duplicate_groups(docs, words, max_distance)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"))
     return keep_rows(docs, first.select("first.doc_id", "first.row_key"))
 
 

@@ -67,6 +67,14 @@ def test_near_groups(docs, rows):
     assert simhash.drop_near_duplicates(docs).count() == len({id(g) for g in group.values()})
 
 
+def test_unrelated_texts_without_their_own_id_are_all_kept(spark):
+    texts = ["the cat sat on the mat", "rain fell over the hills all night", "seven ships left the old harbour",
+             "bread needs flour and water and time", "she paints doors in bright colours"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1].upper()), (None, texts[2]), (7, texts[3]), (7, texts[4])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.lower() for r in kept) == sorted(texts)
+
+
 def test_near_links_find_all_pairs_within_the_distance(spark):
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(40)]
