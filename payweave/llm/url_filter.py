@@ -66,15 +66,29 @@ def with_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
     return rows.fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
 
 
+def with_unknown_suffixes(rows: DataFrame) -> DataFrame:
+    """What the trees learn from: labelled ``rows`` with features, by known and by unknown suffix.
+
+    Every URL counts once as if its suffix were unknown, so that an unknown suffix stands for no verdict.
+    Both labels weigh the same on either side.
+    """
+    unknown = rows.withColumns({"suffix_blocked": F.lit(0.5), "suffix_seen": F.lit(0.0)})
+    both = rows.where("suffix_seen > 0").unionByName(unknown).withColumn("known", F.col("suffix_seen") > 0)
+    counts = both.groupBy("known", "label").agg((1000 / F.count("*")).alias("weight"))
+    return both.join(F.broadcast(counts), ["known", "label"])
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = SAMPLE) -> DataFrame:
     """A verdict on each row of ``pages`` (page_id, url): page_id, host, path, rule and verdict.
 
     The longest rule that fits decides. For other URLs gradient-boosted trees do, which learn from URLs
     that rules decide: up to ``sample`` of them, drawn by hash. The trees see lengths, depth, shares of
     digits, entropy, counts of parameters and how often labelled URLs with the same suffix were blocked.
-    The table of suffixes comes from the sample and so has at most as many rows.
+    The table of suffixes comes from the sample and so has at most as many rows. A suffix whose labels all
+    carry one verdict counts as unknown: they show which URLs a rule names, not how it judges the rest.
 
-    A null url counts as empty and is left to the trees. Without any labelled URL all others are allowed.
+    A null url counts as empty and is left to the trees. Unless rules both allow and block URLs of the
+    sample, all others are allowed.
     Repeated rows get equal verdicts; an empty table gives an empty result; other columns are ignored.
     """
     rows = with_rule(split_url(pages.select("page_id", "url")), rules).withColumn(
@@ -83,12 +97,15 @@ def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = SAMPLE) -> Dat
                       .select("url", "host", "path", "suffix", (F.col("fit.verdict") == "block").cast("double")
                               .alias("label")), "labelled-urls")
     verdict = F.lit("allow")
-    if not labelled.isEmpty():
-        suffixes = labelled.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"),
-                                                  F.log1p(F.count("*")).alias("suffix_seen"))
+    if labelled.select("label").distinct().count() == 2:
+        suffixes = (labelled.groupBy("suffix")
+                    .agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"),
+                         F.log1p(F.count("*")).alias("suffix_seen"), F.count_distinct("label").alias("verdicts"))
+                    .where("verdicts = 2").drop("verdicts"))
         assembled = VectorAssembler(inputCols=[*FEATURES, "suffix_blocked", "suffix_seen"], outputCol="features")
-        trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=3)
-        model = trees.fit(assembled.transform(with_features(labelled, suffixes)).select("features", "label"))
+        trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=3, weightCol="weight")
+        taught = with_unknown_suffixes(with_features(labelled, suffixes))
+        model = trees.fit(assembled.transform(taught).select("features", "label", "weight"))
         rows = model.transform(assembled.transform(with_features(rows, suffixes)))
         verdict = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return rows.select("page_id", "host", "path", F.col("fit.rule").alias("rule"),

@@ -103,6 +103,24 @@ def test_url_rules(spark):
     assert {r.verdict for r in found.collect()} <= {"allow", "block"}
 
 
+def test_suffixes_with_blocked_labels_only_are_not_blocked_as_a_whole(spark):
+    rules = [url_filter.Rule("allow", "com/"), url_filter.Rule("block", "com/offers/"), url_filter.Rule("block", "moc/ne/")]
+    # Suffixes of the same letters, so that no other feature of a URL gives them away.
+    rng = random.Random(7)
+    urls = [f"http://{''.join(rng.choices('abcdefghijklmnop', k=8))}.{place}/{rng.randint(100, 999)}{end}" for _ in range(150)
+            for place, end in [(p, "") for p in ("com/en", "moc/ne", "moc/en", "ocm/en")]
+            + [(f"{p}/offers", "?a=1&b=2&c=3") for p in ("com", "moc", "ocm")]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    blocked = defaultdict(list)
+    for r in url_filter.judge_urls(pages, rules).where("rule is null").collect():
+        blocked[r.host[-3:], r.path.split("/")[1]].append(r.verdict == "block")
+    shares = {k: np.mean(v) for k, v in blocked.items()}
+    assert shares["moc", "en"] < 0.5 and shares["ocm", "en"] < 0.5
+    assert shares["moc", "offers"] > 0.9 and shares["ocm", "offers"] > 0.9
+    blocks = url_filter.judge_urls(pages, rules[2:]).where("rule is null and verdict = 'block'")
+    assert blocks.isEmpty()
+
+
 def test_neighbours_reach_recall(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(1500, 16))
