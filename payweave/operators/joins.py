@@ -81,6 +81,11 @@ def attach_unit_name(df: DataFrame, org_units: DataFrame, id_col: str, kind: str
     return joined.withColumnRenamed("_uname", out).drop("_uid", "_us", "_ue")
 
 
+def unless(wrong: Column, message: Column) -> Column:
+    """A filter that keeps every row, and fails the job with ``message`` on one where ``wrong`` is true."""
+    return F.when(wrong, F.raise_error(message).cast("boolean")).otherwise(True)
+
+
 def decode_lookup(codes: DataFrame, lookups: DataFrame, lookup_type: str, code_col: str, lang: str,
                   out: str = "meaning") -> DataFrame:
     """Left-join the meaning of enabled code ``code_col`` of ``lookup_type`` in ``lang``.
@@ -88,14 +93,12 @@ def decode_lookup(codes: DataFrame, lookups: DataFrame, lookup_type: str, code_c
     A code that resolves to two or more enabled rows is ambiguous: the job
     raises an error naming the code rather than multiplying rows. The check is
     an aggregate over the (small) lookup table joined to the codes in use, so
-    only codes that occur can fail.
+    only codes that occur can fail. The check is a filter, so it runs even when
+    nothing reads the meaning.
     """
     lk = lookups.where(
         (F.col("lookup_type") == lookup_type) & (F.col("enabled_flag") == "Y") & (F.col("language") == lang)
     ).groupBy(F.col("lookup_code").alias("_code")).agg(F.count("*").alias("_n"), F.min("meaning").alias("_m"))
     joined = codes.join(lk, F.col(code_col) == F.col("_code"), "left")
-    meaning = F.when(
-        F.col("_n") > 1,
-        F.raise_error(F.concat(F.lit(f"ambiguous {lookup_type} code: "), F.col("_code"))).cast("string"),
-    ).otherwise(F.col("_m"))
-    return joined.withColumn(out, meaning).drop("_code", "_n", "_m")
+    message = F.concat(F.lit(f"ambiguous {lookup_type} code: "), F.col("_code"))
+    return joined.where(unless(F.col("_n") > 1, message)).withColumnRenamed("_m", out).drop("_code", "_n")

@@ -46,6 +46,9 @@ def distinct_assignments(assignments: DataFrame) -> DataFrame:
 def census_population(t: Tables, as_of: dt.date, employers: Sequence[str], lang: str) -> DataFrame:
     """Census rows before decoration: person, assignment, service period and optional matches.
 
+    The service period must belong to both the assignment and the person.
+    Without one, an active assignment counts as not ending.
+
     Returned columns carry a prefix per source (``p_``, ``a_``, ``sp_``,
     ``e_``, ``s_``, ``ad_``) so the feed can pick what it shows.
     """
@@ -68,7 +71,8 @@ def census_population(t: Tables, as_of: dt.date, employers: Sequence[str], lang:
     a = asg.select([F.col(c).alias(f"a_{c}") for c in asg.columns])
     s = sp.select([F.col(c).alias(f"sp_{c}") for c in sp.columns])
     core = p.join(a, F.col("p_person_id") == F.col("a_person_id")).join(
-        s, F.col("a_period_of_service_id") == F.col("sp_period_of_service_id"))
+        s, (F.col("a_period_of_service_id") == F.col("sp_period_of_service_id"))
+        & (F.col("p_person_id") == F.col("sp_person_id")), "left")
 
     term = F.col("sp_actual_termination_date")
     ahead = F.date_add(d, LEAVER_DAYS_AHEAD)

@@ -194,10 +194,11 @@ def run_changes(t: Tables, store: RunStore, out_dir: str, as_of: dt.date, lang:
     return diff.select("person_id", "change", *[F.col(f"_b.{c}").alias(c) for c in doc_cols])
 
 
-def person_extract_full_job(spark: SparkSession, base_dir: str, as_of: dt.date = params.AS_OF,
-                            lang: str = params.LANG, run_ts: dt.datetime = params.RUN_TS,
+def person_extract_full_job(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
+                            lang: str = params.LANG, run_ts: dt.datetime | None = None,
                             store_path: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Full person extract delivered as XML and flat text, recorded as a baseline."""
+    """Full person extract as of today or another day, delivered as XML and flat text, recorded as a baseline."""
+    as_of, run_ts = as_of or dt.date.today(), run_ts or dt.datetime.now().replace(microsecond=0)
     store = RunStore(spark, store_path or _default_dir(spark, "runs"))
     return run_full(Tables(spark, base_dir), store, out_dir or _default_dir(spark, "out"), as_of, lang, run_ts)
 

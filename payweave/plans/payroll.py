@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from payweave.functions.dates import valid_on
 from payweave.functions.numbers import AMOUNT_PATTERN, AMOUNT_TYPE, is_blank, parse_amount
-from payweave.operators.joins import results_to_assignments
+from payweave.operators.joins import results_to_assignments, unless
 from payweave.operators.quantiles import kth_values, nearest_rank
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
@@ -33,6 +33,8 @@ NUMERIC_INPUTS = (("Pay Value", "pay_value"), ("Amount Deducted", "amount_deduct
                   ("Contribution Amount", "contribution_amount"), ("Net Pay", "net_pay"),
                   ("Amount", "amount"), ("Hours", "hours"), ("Rate", "rate"))
 TEXT_INPUT = "Reference"
+# The two tables that checked results go to.
+CLEAN, QUARANTINE = "clean", "quarantine"
 
 
 def value_checks(df: DataFrame) -> DataFrame:
@@ -50,33 +52,43 @@ def bad_value_reason(v: str = "result_value"):
 
 
 def payroll_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Distinct result rows with parsed amounts, optionally written to a table partitioned by pay period.
+    """Distinct result rows with parsed amounts, optionally written to tables partitioned by pay period.
 
-    The table is written with dynamic partition overwrite, so a rerun replaces
-    exactly the periods in the input. Rows that do not parse stay in it, marked
-    with a reason: ``ingested_results`` reads either kind, and a corrected
-    period loses its old marks with its old rows. Spark sizes the writer tasks
-    by the data, however large a period is.
+    Rows whose value does not parse go to a quarantine table, with a reason, and
+    all others to a clean one. One pass writes both. It replaces exactly the
+    periods in the input, so a corrected period leaves the quarantine. Spark
+    sizes the writer tasks by the data, however large a period is.
     """
-    rows = value_checks(distinct_results(read_table(spark, base_dir, "pay_results")))
+    raw = read_table(spark, base_dir, "pay_results")
+    rows = value_checks(distinct_results(raw))
     if out_dir is None:
         return rows
-    marked = rows.withColumn("reason", F.when(F.col("bad_value"), bad_value_reason()))
-    (marked.hint("rebalance", "time_period_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("time_period_id").parquet(results_path(out_dir)))
-    periods = read_table(spark, base_dir, "pay_results").select("time_period_id").distinct()
-    written = spark.read.schema(marked.schema).parquet(results_path(out_dir))
+    checked = rows.withColumn("reason", F.when(F.col("bad_value"), bad_value_reason())).withColumn(
+        "table", F.when(F.col("bad_value"), QUARANTINE).otherwise(CLEAN))
+    root = f"{out_dir.rstrip('/')}/pay_results"
+    (checked.hint("rebalance", "table", "time_period_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("table", "time_period_id").parquet(root))
+    # A period of the input without rows in one of the tables keeps none there from an earlier load.
+    periods = value_checks(raw).groupBy("time_period_id").agg(
+        F.bool_and("bad_value").alias(CLEAN), F.bool_and(~F.col("bad_value")).alias(QUARANTINE))
+    for period in periods.where(F.col(CLEAN) | F.col(QUARANTINE)).collect():
+        empty = f"{results_path(out_dir, CLEAN if period[CLEAN] else QUARANTINE)}/time_period_id={period['time_period_id']}"
+        checked.drop("table", "time_period_id").limit(0).write.mode("overwrite").parquet(empty)
+    written = ingested_results(spark, out_dir).unionByName(ingested_results(spark, out_dir, quarantined=True).drop("reason"))
     return written.join(periods, "time_period_id", "left_semi").select(*rows.columns)
 
 
-def results_path(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/pay_results_checked"
+def results_path(out_dir: str, table: str = CLEAN) -> str:
+    """Where the clean or the quarantine table of an ingest lies."""
+    return f"{out_dir.rstrip('/')}/pay_results/table={table}"
 
 
 def ingested_results(spark: SparkSession, out_dir: str, quarantined: bool = False) -> DataFrame:
-    """The clean rows of an ingested results table, or with ``quarantined`` those whose value does not parse."""
-    rows = spark.read.parquet(results_path(out_dir))
-    return rows.where("bad_value") if quarantined else rows.where("not bad_value").drop("reason")
+    """The clean rows of an ingest, or with ``quarantined`` those whose value does not parse."""
+    schema = value_checks(spark.createDataFrame([], SCHEMAS["pay_results"])).schema
+    if quarantined:
+        schema = T.StructType([*schema, T.StructField("reason", T.StringType())])
+    return spark.read.schema(schema).parquet(results_path(out_dir, QUARANTINE if quarantined else CLEAN))
 
 
 def payroll_results_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = AUTO) -> DataFrame:
@@ -222,13 +234,12 @@ def result_values_wide_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("payroll_rel_action_id").alias("payroll_rel_action_id"),
         F.min("time_period_id").alias("time_period_id"), *aggs)
     conflict = F.greatest(*[F.col(f"_rows_{col}") for _, col in inputs]) > 1
-    guard = F.when(conflict, F.raise_error(F.concat(F.lit("conflicting values for run result "),
-                                                    F.col("run_result_id").cast("string"))))
+    wide = wide.where(unless(conflict, F.concat(F.lit("conflicting values for run result "),
+                                                F.col("run_result_id").cast("string"))))
     references = rows.where(F.col("input_name") == TEXT_INPUT).select("run_result_id", "result_value")
     out_cols = ["run_result_id", "element_type_id", "payroll_rel_action_id", "time_period_id",
                 *[col for _, col in NUMERIC_INPUTS], "reference"]
-    return wide.join(references, "run_result_id", "left").withColumn(
-        "reference", F.coalesce(guard.cast("string"), F.col("result_value"))).select(*out_cols)
+    return wide.join(references.withColumnRenamed("result_value", "reference"), "run_result_id", "left").select(*out_cols)
 
 
 def _position_entries(t: Tables, as_of: dt.date) -> DataFrame:

@@ -21,7 +21,8 @@ WITH p AS (
          a.days_per_week, a.medical_day1, a.dental_day1, a.fte_value, sp.date_start,
          sp.period_of_service_id, sp.actual_termination_date AS term
   FROM p JOIN a ON a.person_id = p.person_id
-  JOIN (SELECT DISTINCT * FROM service_periods) sp ON sp.period_of_service_id = a.period_of_service_id
+  LEFT JOIN (SELECT DISTINCT * FROM service_periods) sp
+    ON sp.period_of_service_id = a.period_of_service_id AND sp.person_id = p.person_id
 ), kept AS (
   SELECT * FROM core
   WHERE (st = 'ACTIVE' AND (term IS NULL OR term <= DATE '2024-09-30' + 180))
@@ -122,7 +123,8 @@ WITH p AS (
          a.days_per_week, a.medical_day1, a.dental_day1, a.fte_value, sp.date_start,
          sp.period_of_service_id, sp.actual_termination_date AS term
   FROM p JOIN a ON a.person_id = p.person_id
-  JOIN (SELECT DISTINCT * FROM service_periods) sp ON sp.period_of_service_id = a.period_of_service_id
+  LEFT JOIN (SELECT DISTINCT * FROM service_periods) sp
+    ON sp.period_of_service_id = a.period_of_service_id AND sp.person_id = p.person_id
 ), kept AS (
   SELECT * FROM core
   WHERE (st = 'ACTIVE' AND (term IS NULL OR term <= DATE '2025-03-14' + 180))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payweave.plans import census
+from payweave.plans import census, params
 from payweave.plans.census import pay_rate_columns
 from payweave.sources.tables import Tables
 
@@ -151,5 +152,29 @@ def test_ambiguous_code_fails(spark):
         "lookup_type string, lookup_code string, meaning string, enabled_flag string, language string")
     with pytest.raises(Exception, match="ambiguous PER_SEX_CODES code: M"):
         decode_lookup(codes, lk, "PER_SEX_CODES", "code", "US").collect()
+    with pytest.raises(Exception, match="ambiguous PER_SEX_CODES code: M"):
+        decode_lookup(codes, lk, "PER_SEX_CODES", "code", "US").select("code").count()
     ok = decode_lookup(codes.where(F.col("code") == "F"), lk, "PER_SEX_CODES", "code", "US").collect()
     assert ok[0]["meaning"] == "Female"
+
+
+def test_period_of_service_is_optional_and_the_persons_own(spark, sf0001, tmp_path):
+    """Of active people, those whose period is missing or belongs to someone else stay, without dates."""
+    for name in os.listdir(sf0001):
+        if name != "service_periods.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    periods = Tables(spark, sf0001).service_periods
+    kind = F.col("period_of_service_id") % 3
+    periods.where(kind != 0).withColumn("person_id", F.col("person_id") + F.when(kind == 1, 1).otherwise(0)).write.parquet(
+        str(tmp_path / "service_periods.parquet"))
+
+    def people(folder):
+        pop = census.census_population(Tables(spark, str(folder)), params.AS_OF, params.EMPLOYERS, "US")
+        return {(r.a_person_id, r.a_period_of_service_id): r for r in pop.collect()}
+
+    before, after = people(sf0001), people(tmp_path)
+    active = {k for k, r in before.items() if r.a_assignment_status_type == "ACTIVE"}
+    assert active <= set(after)
+    for (_, period), row in after.items():
+        assert (row.sp_date_start is None) == (period % 3 != 2)
+        assert row.a_assignment_status_type == "ACTIVE" or period % 3 == 2

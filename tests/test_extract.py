@@ -73,7 +73,7 @@ def test_child_order_does_not_count_as_change(spark):
 def test_full_run_delivers_and_round_trips(spark, sf001, tmp_path):
     store, out = str(tmp_path / "store"), str(tmp_path / "out")
     ts = dt.datetime(2025, 3, 14, 6, 30, 0)
-    rows = extract_runs.person_extract_full_job(spark, sf001, run_ts=ts, store_path=store, out_dir=out)
+    rows = extract_runs.person_extract_full_job(spark, sf001, AS_OF, run_ts=ts, store_path=store, out_dir=out)
     n = rows.count()
     text_dir = os.path.join(out, "text", "person_extract_14_03_25_06_30_00.csv")
     assert os.path.isdir(text_dir)

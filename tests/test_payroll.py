@@ -53,6 +53,8 @@ def test_ingest_writes_partitions_and_rerun_is_identical(spark, sf001, tmp_path)
     assert first == sorted(map(tuple, payroll.payroll_results_ingest(spark, sf001).select(*columns).collect()))
     again = payroll.payroll_results_ingest(spark, sf001, out)
     assert sorted(map(tuple, again.select(*columns).collect())) == first
+    clean = spark.read.parquet(payroll.results_path(out))
+    assert clean.where("bad_value").count() == 0
     parts = {p for p in os.listdir(payroll.results_path(out)) if p.startswith("time_period_id=")}
     assert len(parts) == again.select("time_period_id").distinct().count()
     q = payroll.ingested_results(spark, out, quarantined=True)
@@ -73,6 +75,7 @@ def test_corrected_period_leaves_the_quarantine(spark, tmp_path):
         payroll.payroll_results_ingest(spark, folder, out)
         left.append(payroll.ingested_results(spark, out, quarantined=True).count())
     assert left == [1, 0]
+    assert payroll.ingested_results(spark, out).count() == 1
 
 
 def test_bad_value_rules(spark):
@@ -114,6 +117,10 @@ def test_conflicting_input_values_fail(spark, tmp_path):
     spark.createDataFrame([a, b], SCHEMAS["pay_results"]).write.parquet(str(folder / "pay_results.parquet"))
     with pytest.raises(Exception, match="conflicting values"):
         payroll.result_values_wide_job(spark, str(folder)).collect()
+    with pytest.raises(Exception, match="conflicting values"):
+        payroll.result_values_wide_job(spark, str(folder)).count()
+    with pytest.raises(Exception, match="conflicting values"):
+        payroll.result_values_wide_job(spark, str(folder)).select("pay_value").collect()
 
 
 def test_feeds_run_on_the_loaded_folder(spark, sf001, tmp_path):
