@@ -69,17 +69,18 @@ def probe_sets(hashes: int, probes: int) -> np.ndarray:
     return sets[order[:probes]]
 
 
-def usable(vectors: DataFrame) -> tuple[DataFrame, int, float]:
-    """The rows of (vec_id, embedding) that can be compared, their size and their typical length.
-
-    Leaves out null and zero vectors, those with null or non-finite numbers, and those whose size is not
-    the most common one.
-    """
+def comparable(vectors: DataFrame) -> DataFrame:
+    """The rows of (vec_id, embedding) without null and zero vectors and those with null or non-finite numbers."""
     wide = F.transform("embedding", lambda x: x.cast("double"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    rows = (vectors.where("embedding is not null and vec_id is not null").where(finite)
+    return (vectors.where("embedding is not null and vec_id is not null").where(finite)
             .where(F.exists("embedding", lambda x: x != 0))
             .select(F.col("vec_id").cast("long"), wide.alias("embedding")))
+
+
+def usable(vectors: DataFrame) -> tuple[DataFrame, int, float]:
+    """The comparable rows of the most common size, that size and their typical length."""
+    rows = comparable(vectors)
     square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
     common = (rows.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.avg(square).alias("s"))
               .orderBy(F.desc("n"), "size").first())
@@ -142,8 +143,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, tables: in
 
     Of equal vectors only the k + 1 smallest ids are indexed, which no result can exceed, and equal
     queries are searched once. A bucket with over ``most`` vectors is split among several tasks, and
-    queries visit all its parts. Vectors that ``usable`` leaves out take no part on either side, and
-    repeated rows count once. Queries whose buckets hold too few vectors, as in small tables or far from
+    queries visit all its parts. Vectors that can't be compared, and those of another size than most of
+    ``vectors``, take no part on either side, and repeated rows count once. Queries whose buckets hold too few vectors, as in small tables or far from
     all others, are compared with all vectors: a query gets fewer than ``k`` rows only if there are fewer.
     """
     spark = vectors.sparkSession
@@ -151,7 +152,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, tables: in
     same = Window.partitionBy("embedding").orderBy("vec_id")
     rows = stored(rows.dropDuplicates(["vec_id"]).withColumn("copy", F.row_number().over(same))
                   .where(F.col("copy") <= k + 1).drop("copy"), "vectors")
-    asked = usable(queries)[0].dropDuplicates(["vec_id"])
+    asked = comparable(queries).dropDuplicates(["vec_id"])
     asked = stored(asked.where(F.size("embedding") == size), "queries")
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
     hashing, sets = Hashing.drawn(size, scale, tables, hashes, width), probe_sets(hashes, probes)

@@ -1,5 +1,6 @@
 """Mixing, packing, sharding, classifying, URL rules and vector search. All rows are made up for the tests."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -66,11 +67,15 @@ def test_one_more_shard_only_takes_rows(docs):
     assert moved and {r.b for r in moved} == {7}
 
 
-def test_classifiers_on_held_out_rows(spark, sf001):
-    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality", "toxic")
+def test_classifiers_on_held_out_rows(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic")
     for scored, label in ((quality.quality_job, "quality"), (toxicity.toxicity_job, "toxic")):
-        held = scored(spark, sf001).where("held_out").join(labels, "doc_id").collect()
+        held = scored(spark, folder).where("held_out").join(labels, "doc_id").collect()
         assert sum(r.predicted == r[label] for r in held) >= 0.9 * len(held)
+        for value in (0, 1):
+            found = [r.predicted == value for r in held if r[label] == value]
+            assert sum(found) >= 0.8 * len(found) > 0, (label, value)
 
 
 def test_classifiers_on_odd_input(spark, docs):
@@ -153,3 +158,14 @@ def test_queries_with_few_vectors_in_reach_still_get_all_neighbours(spark):
         for q in range(asked):
             far = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
             assert found[q] == [i for i in np.argsort(far) if i != q][:10]
+
+
+def test_queries_of_another_size_do_not_displace_others(spark):
+    points = np.random.default_rng(7).normal(size=(30, 8))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(100, [1.0]), (101, [2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest(vectors, vectors.where("vec_id in (0, 100, 101)")).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    far = np.sqrt(((points - points[0]) ** 2).sum(axis=1))
+    assert found == {0: np.argsort(far)[1:11].tolist()}
