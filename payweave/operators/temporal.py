@@ -48,6 +48,17 @@ def latest_with_ties(df: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return df.join(top, cond, "left_semi")
 
 
+def version_lists(df: DataFrame, keys: Sequence[str], start: str, end: str, columns: Sequence[str]) -> DataFrame:
+    """Each key's whole history in ``versions``, latest start first, for ``version_on``. Repeated rows count once."""
+    version = F.struct(F.col(start).alias("start"), F.col(end).alias("end"), *columns)
+    return df.groupBy(*keys).agg(F.sort_array(F.collect_set(version), asc=False).alias("versions"))
+
+
+def version_on(d: Column) -> Column:
+    """The latest-starting one of ``versions`` that is valid on ``d``, or null. Never multiplies rows."""
+    return F.get(F.filter("versions", lambda v: (v["start"] <= d) & (v["end"] >= d)), F.lit(0))
+
+
 def assignments_as_of(assignments: DataFrame, d: dt.date | str) -> DataFrame:
     """The single version of each assignment in force on ``d``, last change of the day.
 

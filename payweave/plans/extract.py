@@ -1,10 +1,10 @@
 """Person extract: one nested document per person, full or changes-only.
 
 A document holds the person's details, their latest primary assignment(s)
-with manager and hire data, home postcode, work e-mail and person types. Child
-lists are built per person with ``collect_list`` of structs (a person's lists
-are small and bounded by their own history) and sorted, so two documents with
-the same content compare equal whatever order rows arrived in. All child
+with manager and hire data, home postcode, work e-mail and person types, as
+``PERSON_TREE`` describes. Child lists are small, bounded by a person's own
+history, and sorted, so two documents with the same content compare equal
+whatever order rows arrived in. All child
 frames are keyed by ``person_id``, so their joins share one hash partitioning.
 """
 
@@ -19,6 +19,7 @@ from payweave.functions.dates import lit_date, valid_on
 from payweave.functions.text import first_space_last
 from payweave.operators.joins import attach_unit_name
 from payweave.operators.temporal import latest_version, latest_with_ties
+from payweave.operators.trees import Block, build_documents
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments, distinct_persons
 from payweave.sources.tables import Tables
@@ -138,58 +139,44 @@ def _person_details(persons: DataFrame, as_of: dt.date) -> DataFrame:
     return latest_version(g, ["person_id"], ["_valid", "_rank"]).drop("_valid", "_rank")
 
 
-def _sorted_list(c: Column) -> Column:
-    return F.sort_array(F.collect_list(c))
+# The document: what each element shows, where its rows come from and how they belong together.
+PERSON_TREE = Block("people", {"person_id": "person_id"}, children={
+    "Person_Details": Block("details", {name: name for name in PERSON_FIELDS}, {"person_id": "person_id"}, repeats=False),
+    "Asg": Block("assignments", {
+        "Business_Function": "business_function",
+        "Position_Name": "position_name", "Department_Name": "department_name", "Department_ID": "organization_id",
+        "Location_Name": "location_name", "Position_ID": "position_id", "Location_ID": "location_id",
+        "Manager_Email_Address": "Manager_Email_Address", "Manager_Name": "Manager_Name",
+        "Manager_Number": "Manager_Number", "Person_Assignment_Number": "assignment_number",
+        "Effective_Start_Date": "effective_start_date", "Manager_Assignment_Number": "Manager_Assignment_Number",
+    }, {"person_id": "person_id"}, children={
+        "Hire": Block("service_periods", {
+            "Contact_Following_End_of_Employment": "contact_after_leaving", "Hire_Date": "date_start",
+            "Termination_Date": "actual_termination_date", "Last_day_in_the_office": "last_working_date",
+        }, {"period_of_service_id": "period_of_service_id"}, repeats=False),
+    }),
+    "Postal": Block("home_addresses", {"Personal_Postal_Code": "postal_code"}, {"person_id": "person_id"}),
+    "Email": Block("emails", {"Work_Email_Address": "email_address"}, {"person_id": "person_id"}, "email_type = 'W1'"),
+    "Person_type": Block("types", {"Person_Type": "system_person_type"}, {"person_id": "person_id"}),
+})
 
 
 def person_documents_nested(t: Tables, as_of: dt.date, lang: str) -> DataFrame:
     """Nested documents: person details, Asg list (with Hire), Postal, Email and Person_type lists."""
-    roots = extract_root_people(t.persons, as_of)
-    details = _person_details(t.persons, as_of)
-
-    lpa = latest_primary_assignment(t.assignments, as_of)
-    lpa = extract_manager_details(t, lpa, as_of)
+    lpa = extract_manager_details(t, latest_primary_assignment(t.assignments, as_of), as_of)
     at = F.greatest(lit_date(as_of), F.col("effective_start_date"))
-    lpa = attach_unit_name(lpa, t.org_units, "organization_id", "DEPARTMENT", lang, at, "_dept")
-    lpa = attach_unit_name(lpa, t.org_units, "position_id", "POSITION", lang, at, "_pos")
-    lpa = attach_unit_name(lpa, t.org_units, "location_id", "LOCATION", lang, at, "_loc")
-    sp = t.service_periods.dropDuplicates(["period_of_service_id"]).select(
-        F.col("period_of_service_id").alias("_spid"), "contact_after_leaving", "date_start",
-        "actual_termination_date", "last_working_date")
-    lpa = lpa.join(sp, F.col("period_of_service_id") == F.col("_spid"), "left")
-    asg = F.struct(
-        F.col("business_function").alias("Business_Function"),
-        F.col("_pos").alias("Position_Name"), F.col("_dept").alias("Department_Name"),
-        F.col("organization_id").alias("Department_ID"), F.col("_loc").alias("Location_Name"),
-        F.col("position_id").alias("Position_ID"), F.col("location_id").alias("Location_ID"),
-        "Manager_Email_Address", "Manager_Name", "Manager_Number",
-        F.col("assignment_number").alias("Person_Assignment_Number"),
-        F.col("effective_start_date").alias("Effective_Start_Date"),
-        "Manager_Assignment_Number",
-        F.struct(F.col("contact_after_leaving").alias("Contact_Following_End_of_Employment"),
-                 F.col("date_start").alias("Hire_Date"),
-                 F.col("actual_termination_date").alias("Termination_Date"),
-                 F.col("last_working_date").alias("Last_day_in_the_office")).alias("Hire"),
-    )
-    asg_lists = lpa.groupBy("person_id").agg(_sorted_list(asg).alias("Asg"))
-
-    postal = latest_home_address(t.addresses).groupBy("person_id").agg(
-        _sorted_list(F.struct(F.col("postal_code").alias("Personal_Postal_Code"))).alias("Postal"))
-    email = t.emails.where(F.col("email_type") == "W1").dropDuplicates(["email_address_id"]).groupBy(
-        "person_id").agg(_sorted_list(F.struct(F.col("email_address").alias("Work_Email_Address"))).alias("Email"))
-    types = t.persons.where(F.col("effective_end_date") >= lit_date(as_of)).select(
-        "person_id", "system_person_type").distinct().groupBy("person_id").agg(
-        _sorted_list(F.struct(F.col("system_person_type").alias("Person_Type"))).alias("Person_type"))
-
-    docs = (roots.join(details, "person_id", "left").join(asg_lists, "person_id", "left")
-            .join(postal, "person_id", "left").join(email, "person_id", "left").join(types, "person_id", "left"))
-    empty = {name: F.coalesce(F.col(name), F.array().cast(docs.schema[name].dataType))
-             for name in ("Asg", "Postal", "Email", "Person_type")}
-    return docs.select(
-        "person_id",
-        F.struct(*[F.col(c) for c in PERSON_FIELDS]).alias("Person_Details"),
-        empty["Asg"].alias("Asg"), empty["Postal"].alias("Postal"), empty["Email"].alias("Email"),
-        empty["Person_type"].alias("Person_type"))
+    for kind, id_col in (("DEPARTMENT", "organization_id"), ("POSITION", "position_id"), ("LOCATION", "location_id")):
+        lpa = attach_unit_name(lpa, t.org_units, id_col, kind, lang, at, f"{kind.lower()}_name")
+    return build_documents(PERSON_TREE, {
+        "people": extract_root_people(t.persons, as_of),
+        "details": _person_details(t.persons, as_of),
+        "assignments": lpa,
+        "service_periods": t.service_periods.dropDuplicates(["period_of_service_id"]),
+        "home_addresses": latest_home_address(t.addresses),
+        "emails": t.emails.dropDuplicates(["email_address_id"]),
+        "types": t.persons.where(F.col("effective_end_date") >= lit_date(as_of)).select(
+            "person_id", "system_person_type").distinct(),
+    })
 
 
 def documents_to_columns(nested: DataFrame) -> DataFrame:
