@@ -179,14 +179,14 @@ def person_documents_nested(t: Tables, as_of: dt.date, lang: str) -> DataFrame:
     })
 
 
-def documents_to_columns(nested: DataFrame) -> DataFrame:
-    """Column form of the documents: person fields plus one aligned array per Asg field."""
+def documents_to_columns(nested: DataFrame, *keys: str) -> DataFrame:
+    """Column form of the documents: ``keys`` (the person's id), person fields and one aligned array per Asg field."""
     def asg_field(name: str) -> Column:
         path = f"x.Hire.{name}" if name in HIRE_FIELDS else f"x.{name}"
         return F.transform("Asg", lambda x: _path(x, path)).alias(name)
 
     return nested.select(
-        "person_id",
+        *(keys or ("person_id",)),
         *[F.col(f"Person_Details.{c}").alias(c) for c in PERSON_FIELDS],
         *[asg_field(n) for n in ASG_FIELDS],
         F.transform("Postal", lambda x: x["Personal_Postal_Code"]).alias("Personal_Postal_Code"),
@@ -248,6 +248,21 @@ def extract_flat_rows_job(spark: SparkSession, base_dir: str, as_of: dt.date = p
     return flatten_documents(person_documents_nested(Tables(spark, base_dir), as_of, lang))
 
 
+def document_digest(documents: DataFrame) -> Column:
+    """A digest of everything but the person's id. Lists are sorted when documents are built, so their order never counts."""
+    content = F.struct(*[c for c in documents.columns if c != "person_id"])
+    return F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256)
+
+
+def diff_digests(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Persons that are NEW, CHANGED or REMOVED between two tables of person_id and ``digest``."""
+    both = baseline.select("person_id", F.col("digest").alias("_a")).join(
+        current.select("person_id", F.col("digest").alias("_b")), "person_id", "full")
+    change = (F.when(F.col("_a").isNull(), "NEW").when(F.col("_b").isNull(), "REMOVED")
+              .when(F.col("_a") != F.col("_b"), "CHANGED"))
+    return both.select("person_id", change.alias("change")).where(F.col("change").isNotNull())
+
+
 def diff_documents(baseline: DataFrame, current: DataFrame, key: str = "person_id") -> DataFrame:
     """Persons whose documents differ: NEW, CHANGED or REMOVED.
 

@@ -1,12 +1,14 @@
 """Extract runs: deliveries, the run store and changes-only processing.
 
-A run store is a folder with two tables:
+A run store is a folder with three tables:
 
 * ``runs``: an append-only log of (run_id, run_ts, as_of, status) records.
   A run is successful once it has a ``SUCCESS`` record, written only after
   every delivery finished; a run that stops earlier keeps just its
   ``STARTED`` (or ``FAILED``) record and never becomes a baseline.
 * ``snapshots/run_id=<id>``: the run's full set of person documents.
+* ``digests/run_id=<id>``: a digest of each of them. Runs are compared by these
+  narrow tables, so a changes-only run never reads earlier documents.
 
 The snapshot is written first and deliveries read it back, which cuts the
 lineage (a lost executor recomputes from the written table, not from the
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payweave.plans import params
-from payweave.plans.extract import (DOC_COLUMNS, FLAT_FIELDS, PERSON_FIELDS, diff_documents, documents_to_columns,
-                                    flatten_documents, person_documents_nested)
+from payweave.plans.extract import (DOC_COLUMNS, FLAT_FIELDS, PERSON_FIELDS, diff_digests, document_digest,
+                                    documents_to_columns, flatten_documents, person_documents_nested)
 from payweave.session import fresh_output_dir
 from payweave.sources.sinks import read_xml, write_delimited
 from payweave.sources.tables import Tables
@@ -89,7 +91,16 @@ class RunStore:
 
     def write_snapshot(self, run_id: str, docs: DataFrame) -> DataFrame:
         docs.write.mode("overwrite").parquet(self.snapshot_path(run_id))
-        return self.read_snapshot(run_id)
+        snap = self.read_snapshot(run_id)
+        snap.select("person_id", document_digest(snap).alias("digest")).write.mode("overwrite").parquet(
+            self.digests_path(run_id))
+        return snap
+
+    def digests_path(self, run_id: str) -> str:
+        return f"{self.path}/digests/run_id={run_id}"
+
+    def read_digests(self, run_id: str) -> DataFrame:
+        return self.spark.read.schema("person_id bigint, digest string").parquet(self.digests_path(run_id))
 
     def read_snapshot(self, run_id: str) -> DataFrame:
         return self.spark.read.parquet(self.snapshot_path(run_id))
@@ -176,22 +187,21 @@ def run_changes(t: Tables, store: RunStore, out_dir: str, as_of: dt.date, lang:
     store.log(run_id, run_ts, as_of, "STARTED")
     try:
         snap = store.write_snapshot(run_id, person_documents_nested(t, as_of, lang))
-        current = documents_to_columns(snap)
-        if baseline_id is None:
-            baseline = current.limit(0)
-        else:
-            baseline = documents_to_columns(store.read_snapshot(baseline_id))
-        diff = diff_documents(baseline, current)
+        now = store.read_digests(run_id)
+        diff = diff_digests(now.limit(0) if baseline_id is None else store.read_digests(baseline_id), now)
         if not emit_removed:
             diff = diff.where(F.col("change") != "REMOVED")
-        changed_ids = diff.where(F.col("change") != "REMOVED").select("person_id")
-        deliver(snap.join(changed_ids, "person_id", "left_semi"), out_dir, run_ts)
+        # What changed is stored once, for both deliveries and the caller.
+        changed_path = fresh_output_dir(store.spark, "changes")
+        snap.join(diff.where(F.col("change") != "REMOVED"), "person_id").write.parquet(changed_path)
+        changed = store.spark.read.parquet(changed_path)
+        deliver(changed.drop("change"), out_dir, run_ts)
     except Exception:
         store.log(run_id, run_ts, as_of, "FAILED")
         raise
     store.log(run_id, run_ts, as_of, "SUCCESS")
-    doc_cols = [c for c in DOC_COLUMNS if c != "person_id"]
-    return diff.select("person_id", "change", *[F.col(f"_b.{c}").alias(c) for c in doc_cols])
+    return diff.join(documents_to_columns(changed), "person_id", "left").select(
+        "person_id", "change", *[c for c in DOC_COLUMNS if c != "person_id"])
 
 
 def person_extract_full_job(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
