@@ -25,6 +25,7 @@ from payweave.functions.text import split_after, split_before
 from payweave.operators.joins import results_to_assignments
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
+from payweave.plans.payroll import GROSS_PAY, NET_PAY, Feed, balance_feeds, period_to_date_balances
 from payweave.session import AUTO, resolve_output
 from payweave.sources.sinks import deliver_feed
 from payweave.sources.tables import Tables
@@ -160,22 +161,25 @@ def _explode_mapping(df: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def journal_balance_lines(t: Tables, period_names: Sequence[str], as_of: dt.date, legacy_fanout: bool = False,
-                          companies: Sequence[Company] = (UK_COMPANY,)) -> DataFrame:
+                          companies: Sequence[Company] = (UK_COMPANY,), feeds: Sequence[Feed] = (),
+                          lang: str = params.LANG) -> DataFrame:
     """Lines for mapped period-to-date balances of completed actions in the bound periods.
 
-    A company's lines are those of assignments and balances under its legislation. By default each (action, assignment, mapping row) gives one line.
+    Balances are the stored ones, or with ``feeds`` worked out for each action from
+    the results that feed them. A company's lines are those of assignments and
+    balances under its legislation. By default each (action, assignment, mapping row) gives one line.
     ``legacy_fanout=True`` reproduces the unguarded report: two assignment
     versions covering the period's first and last day both give lines, and
     mapping rows sharing a meaning match each other again (n rows, n * n lines).
     """
     legislated = F.col("legislation_code").isin(*{c.legislation_code for c in companies})
-    rows = t.pay_results.where(
-        (F.col("action_status") == "C") & (F.col("period_category") == "E")
-        & F.col("period_name").isin(*period_names))
-    with_amount = rows.where(F.upper("input_name") == "AMOUNT").select(
-        F.col("payroll_rel_action_id").alias("_act")).distinct()
-    actions = rows.select("payroll_rel_action_id", "person_id", "period_start_date", "period_end_date").distinct()
-    actions = actions.join(with_amount, F.col("payroll_rel_action_id") == F.col("_act"), "left_semi")
+    t = t.of_periods(period_names)
+    rows = t.pay_results.where((F.col("action_status") == "C") & (F.col("period_category") == "E"))
+    # Each action's people and periods, and whether it has an amount, in one pass.
+    actions = rows.groupBy("payroll_rel_action_id").agg(
+        F.collect_set(F.struct("person_id", "period_start_date", "period_end_date")).alias("periods"),
+        F.bool_or(F.upper("input_name") == "AMOUNT").alias("has_amount"),
+    ).where("has_amount").select("payroll_rel_action_id", F.inline("periods"))
     living = t.persons.where(valid_on(as_of)).select(F.col("person_id").alias("_pp")).distinct()
     actions = actions.join(living, F.col("person_id") == F.col("_pp"), "left_semi")
 
@@ -195,6 +199,15 @@ def journal_balance_lines(t: Tables, period_names: Sequence[str], as_of: dt.date
         again = mapping.select(F.col("meaning").alias("_again"))
         lines = lines.join(again, F.col("meaning") == F.col("_again")).drop("_again")
 
+    if feeds:
+        # Every assignment of an action shows the action's whole balance.
+        balances = period_to_date_balances(t.pay_results.where(F.col("action_status") == "C"),
+                                           balance_feeds(t.pay_elements, feeds, lang))
+        valued = lines.join(balances.select(F.col("payroll_rel_action_id").alias("_ba"),
+                                            F.col("balance_name").alias("_bn"), F.col("value").alias("_v")),
+                            (F.col("payroll_rel_action_id") == F.col("_ba")) & (F.col("meaning") == F.col("_bn")), "left")
+        return _line(valued, F.round(F.col("_v"), 2))
+
     # Balances of all periods are stored together; the few bound ones are picked before anything is shuffled.
     periods = rows.select("time_period_id").distinct()
     bal = t.balances.where((F.col("dimension_name") == "_REL_PTD") & legislated & (F.col("balance_value") != 0)).join(
@@ -279,9 +292,10 @@ def summed_lines(lines: DataFrame) -> DataFrame:
 
 
 def payroll_journal(t: Tables, period_names: Sequence[str], as_of: dt.date, lang: str, legacy_fanout: bool = False,
-                    company: Company = UK_COMPANY) -> DataFrame:
+                    company: Company = UK_COMPANY, feeds: Sequence[Feed] = ()) -> DataFrame:
     """The journal feed of one company: the summed lines of both branches."""
-    return summed_lines(journal_balance_lines(t, period_names, as_of, legacy_fanout, (company,)).unionByName(
+    t = t.of_periods(period_names)
+    return summed_lines(journal_balance_lines(t, period_names, as_of, legacy_fanout, (company,), feeds, lang).unionByName(
         journal_element_lines(t, in_periods(period_names), lang, company)))
 
 
@@ -296,14 +310,29 @@ def deliver_journal(journal: DataFrame, output_path: str | None, kind: str) -> D
 def payroll_journal_job(spark: SparkSession, base_dir: str, period_names: Sequence[str] = params.PERIOD_NAMES,
                         as_of: dt.date = params.AS_OF, lang: str = params.LANG,
                         output_path: str | None = AUTO, legacy_fanout: bool = False,
-                        company: Company = UK_COMPANY) -> DataFrame:
+                        company: Company = UK_COMPANY, results_dir: str | None = None) -> DataFrame:
     """Payroll journal feed, also written as one sorted delimited file with a header.
 
     ``output_path`` defaults to a fresh folder under the shared checkpoint
-    folder; pass ``None`` to only return the rows.
+    folder; pass ``None`` to only return the rows. ``results_dir`` names the folder
+    of an earlier results ingest, of which only the bound periods are read.
+    """
+    t = Tables(spark, base_dir, results_dir)
+    return deliver_journal(payroll_journal(t, period_names, as_of, lang, legacy_fanout, company), output_path, "journal")
+
+
+def journal_from_results_job(spark: SparkSession, base_dir: str, period_names: Sequence[str] = params.PERIOD_NAMES,
+                             as_of: dt.date = params.AS_OF, lang: str = params.LANG, output_path: str | None = AUTO,
+                             company: Company = UK_COMPANY, feeds: Sequence[Feed] = (GROSS_PAY, *NET_PAY),
+                             results_dir: str | None = None) -> DataFrame:
+    """Payroll journal for a system without stored balances, delivered like the usual one.
+
+    An action's balances are the sums of the results that feed them, from the
+    start of the period up to the action.
     """
-    out = payroll_journal(Tables(spark, base_dir), period_names, as_of, lang, legacy_fanout, company)
-    return deliver_journal(out, output_path, "journal")
+    t = Tables(spark, base_dir, results_dir)
+    return deliver_journal(payroll_journal(t, period_names, as_of, lang, company=company, feeds=feeds), output_path,
+                           "journal-from-results")
 
 
 def group_payroll_journal_job(spark: SparkSession, base_dir: str, period_names: Sequence[str] = params.PERIOD_NAMES,

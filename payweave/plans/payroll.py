@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from payweave.operators.quantiles import kth_values, nearest_rank
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
 from payweave.session import AUTO, fresh_output_dir, resolve_output
-from payweave.sources.tables import (HR_TABLES, RESULT_KEY, SCHEMAS, Tables, blank_to_null, distinct_results, read_table,
-                                     table_path)
+from payweave.sources.tables import (HR_TABLES, RESULT_KEY, SCHEMAS, Tables, blank_to_null, distinct_results,
+                                     ingested_path, read_table, table_path)
 
 TOTAL = T.DecimalType(38, 2)
 MONEY = T.DecimalType(18, 2)
@@ -55,7 +56,8 @@ def payroll_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
     """Distinct result rows with parsed amounts, optionally written to tables partitioned by pay period.
 
     Rows whose value does not parse go to a quarantine table, with a reason, and
-    all others to a clean one. One pass writes both. It replaces exactly the
+    all others to a clean one. One pass writes both. A small table names the
+    periods, so that later jobs find their partitions. The load replaces exactly the
     periods in the input, so a corrected period leaves the quarantine. Spark
     sizes the writer tasks by the data, however large a period is.
     """
@@ -65,9 +67,12 @@ def payroll_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
         return rows
     checked = rows.withColumn("reason", F.when(F.col("bad_value"), bad_value_reason())).withColumn(
         "table", F.when(F.col("bad_value"), QUARANTINE).otherwise(CLEAN))
-    root = f"{out_dir.rstrip('/')}/pay_results"
     (checked.hint("rebalance", "table", "time_period_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("table", "time_period_id").parquet(root))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("table", "time_period_id")
+     .parquet(ingested_path(out_dir, "pay_results")))
+    (raw.select("period_name", "time_period_id").distinct().coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("time_period_id")
+     .parquet(ingested_path(out_dir, "pay_periods")))
     # A period of the input without rows in one of the tables keeps none there from an earlier load.
     periods = value_checks(raw).groupBy("time_period_id").agg(
         F.bool_and("bad_value").alias(CLEAN), F.bool_and(~F.col("bad_value")).alias(QUARANTINE))
@@ -80,7 +85,7 @@ def payroll_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
 
 def results_path(out_dir: str, table: str = CLEAN) -> str:
     """Where the clean or the quarantine table of an ingest lies."""
-    return f"{out_dir.rstrip('/')}/pay_results/table={table}"
+    return f"{ingested_path(out_dir, 'pay_results')}/table={table}"
 
 
 def ingested_results(spark: SparkSession, out_dir: str, quarantined: bool = False) -> DataFrame:
@@ -311,25 +316,28 @@ def gross_to_net_reconciliation_job(spark: SparkSession, base_dir: str, lang: st
                         (F.col("gross") - F.col("deductions") - F.col("net_reported")).cast(AMOUNT_TYPE))
 
 
-def default_balance_feeds(pay_elements: DataFrame, lang: str = params.LANG) -> DataFrame:
-    """Balance feeds derived from element classifications.
+class Feed(NamedTuple):
+    """A balance is fed by one input of the elements whose class has an ending, times a scale."""
 
-    'Gross Pay' is fed by the Pay Value of earnings elements, 'Total
-    Deductions' by that of deduction elements, and 'Net Pay' by earnings
-    (+1) less deductions (-1).
-    """
-    el = pay_elements.where(F.col("language") == lang).select(
-        "element_type_id", "classification_name").distinct()
-    earn = F.col("classification_name").endswith("Earnings")
-    ded = F.col("classification_name").endswith("Deductions")
-    rows = [("Gross Pay", earn, 1), ("Total Deductions", ded, 1), ("Net Pay", earn, 1), ("Net Pay", ded, -1)]
-    parts = [el.where(cond).select(F.lit(name).alias("balance_name"), "element_type_id",
-                                   F.lit("Pay Value").alias("input_name"), F.lit(scale).alias("scale"))
-             for name, cond, scale in rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    balance_name: str
+    class_ending: str
+    input_name: str
+    scale: int
+
+
+GROSS_PAY = Feed("Gross Pay", "Earnings", "Pay Value", 1)
+NET_PAY = (Feed("Net Pay", "Earnings", "Pay Value", 1), Feed("Net Pay", "Deductions", "Pay Value", -1))
+DEFAULT_FEEDS = (GROSS_PAY, Feed("Total Deductions", "Deductions", "Pay Value", 1), *NET_PAY)
+
+
+def balance_feeds(pay_elements: DataFrame, feeds: Sequence[Feed] = DEFAULT_FEEDS, lang: str = params.LANG) -> DataFrame:
+    """The elements that feed each balance: balance_name, element_type_id, input_name and scale."""
+    listed = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in Feed(*feed)._asdict().items()])
+                       for feed in feeds])
+    return (pay_elements.where(F.col("language") == lang)
+            .select("element_type_id", "classification_name", F.inline(listed))
+            .where(F.col("classification_name").endswith(F.col("class_ending")))
+            .select("balance_name", "element_type_id", "input_name", "scale").distinct())
 
 
 def period_to_date_balances(results: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -370,7 +378,7 @@ def period_to_date_balances(results: DataFrame, feeds: DataFrame) -> DataFrame:
 def period_to_date_balances_job(spark: SparkSession, base_dir: str, feeds: DataFrame | None = None) -> DataFrame:
     """Period-to-date balances derived from feeding results."""
     t = Tables(spark, base_dir)
-    return period_to_date_balances(t.pay_results, feeds if feeds is not None else default_balance_feeds(t.pay_elements))
+    return period_to_date_balances(t.pay_results, feeds if feeds is not None else balance_feeds(t.pay_elements))
 
 
 def feeds_frame(spark: SparkSession, feeds: Sequence[tuple[str, int, str, int]]) -> DataFrame:

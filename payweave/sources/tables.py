@@ -8,6 +8,8 @@ Histories are effective-dated on the closed interval
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,6 +124,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+# One row for each pay period, which names its partition.
+PERIODS = _struct(("period_name", _S), ("time_period_id", _L))
+
+
+def ingested_path(results_dir: str, name: str) -> str:
+    """Where an ingest keeps table ``name``: pay_results (clean and quarantined rows apart) or pay_periods."""
+    return f"{results_dir.rstrip('/')}/{name}"
+
+
+def read_ingested(spark: SparkSession, results_dir: str) -> DataFrame:
+    """All ingested payroll results, clean or not, with the columns of the raw ones."""
+    schema = SCHEMAS["pay_results"]
+    return spark.read.schema(schema).parquet(ingested_path(results_dir, "pay_results")).select(*schema.fieldNames())
+
+
 RESULT_KEY = ("run_result_id", "input_name")
 
 
@@ -145,11 +162,28 @@ class Tables:
     filters into it, so handing the whole table around costs nothing.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, results_dir: str | None = None):
+        """``results_dir`` holds payroll results that an ingest has written by period, to be read instead of the raw ones."""
         self.spark = spark
         self.base_dir = base_dir
+        self.results_dir = results_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def of_periods(self, names: Sequence[str]) -> Tables:
+        """These tables with the payroll results of the named pay periods only.
+
+        Ingested results are bound through the small table of periods: its few ids
+        prune the partitions when the query runs, so other periods are never read.
+        """
+        bound = Tables(self.spark, self.base_dir, self.results_dir)
+        named = F.col("period_name").isin(*names)
+        results = self["pay_results"].where(named)
+        if self.results_dir:
+            periods = self.spark.read.schema(PERIODS).parquet(ingested_path(self.results_dir, "pay_periods"))
+            results = results.join(F.broadcast(periods.where(named).select("time_period_id")), "time_period_id", "left_semi")
+        bound._cache = {**self._cache, "pay_results": results}
+        return bound
+
     def results(self, condition=None, *columns: str) -> DataFrame:
         """Distinct payroll results with their key and ``columns``, filtered before de-duplication.
 
@@ -161,7 +195,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            self._cache[name] = (read_ingested(self.spark, self.results_dir) if self.results_dir and name == "pay_results"
+                                 else read_table(self.spark, self.base_dir, name))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

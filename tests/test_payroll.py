@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from payweave.plans import census, payroll
+from payweave.plans import census, journal, payroll
 from payweave.sources.tables import HR_TABLES, SCHEMAS, Tables
 
 
@@ -135,3 +135,14 @@ def test_census_file_is_written_after_a_shuffle(spark, sf001, tmp_path):
     assert len(files) == 1
     with open(tmp_path / "census" / files[0]) as file:
         assert sum(1 for _ in csv.reader(file)) == 1 + rows.count()
+
+
+def test_journal_reads_only_its_periods_of_ingested_results(spark, sf001, tmp_path):
+    out = str(tmp_path / "ingest")
+    payroll.payroll_results_ingest(spark, sf001, out)
+    for job in (journal.payroll_journal_job, journal.journal_from_results_job):
+        ingested = job(spark, sf001, output_path=None, results_dir=out)
+        assert ingested.collect() == job(spark, sf001, output_path=None).collect()
+        plan = ingested._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.split("\n") if "FileScan parquet" in line and f"{out}/pay_results]" in line]
+        assert scans and all("dynamicpruning" in line for line in scans), plan
