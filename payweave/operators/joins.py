@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -81,6 +81,14 @@ def attach_unit_name(df: DataFrame, org_units: DataFrame, id_col: str, kind: str
     return joined.withColumnRenamed("_uname", out).drop("_uid", "_us", "_ue")
 
 
+def few_rows(df: DataFrame, most: int = 10_000) -> list[Row]:
+    """The rows of a small mapping, to be put into a plan. Fails if there are more than ``most``."""
+    rows = df.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"a mapping of ({', '.join(df.columns)}) has more than {most} rows")
+    return rows
+
+
 def unless(wrong: Column, message: Column) -> Column:
     """A filter that keeps every row, and fails the job with ``message`` on one where ``wrong`` is true."""
     return F.when(wrong, F.raise_error(message).cast("boolean")).otherwise(True)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from payweave.functions.dates import in_month_of, month_bounds, valid_on
 from payweave.functions.exact import ratio_round
 from payweave.functions.numbers import minimal_text, parse_amount
-from payweave.operators.joins import results_to_assignments
+from payweave.operators.joins import few_rows, results_to_assignments
 from payweave.operators.temporal import as_of as valid_as_of
 from payweave.operators.temporal import overlapping_pairs
 from payweave.plans import params
@@ -133,13 +133,13 @@ def benefit_catalogue(t: Tables, lang: str, item_type: str, prefix: str) -> Data
 def benefit_zero_fill(t: Tables, as_of: dt.date, lang: str, item_type: str, prefix: str) -> DataFrame:
     """Zero rows for (current primary assignment, item) pairs without a result in the item's group.
 
-    The catalogue is a bounded dimension (benefit items times their groups), so
-    it is collected once and expanded onto each assignment row with
-    ``explode`` of a literal array: a narrow, per-partition step that needs no
-    join key. Pairs that had a result this month are then removed with an
-    anti-join on (assignment, group).
+    The groups charged this month are gathered into one set per assignment,
+    which the population meets in a single join of one row each. Only then is an
+    assignment expanded onto the items that are left. The catalogue (benefit
+    items times their groups) is small; it is collected once and expanded as a
+    literal array, which needs no join key.
     """
-    catalogue = [r.asDict() for r in benefit_catalogue(t, lang, item_type, prefix).collect()]
+    catalogue = [r.asDict() for r in few_rows(benefit_catalogue(t, lang, item_type, prefix))]
     cat_type = T.ArrayType(T.StructType([
         T.StructField("object_group_id", T.LongType()), T.StructField("CategoryKey", T.StringType()),
         T.StructField("ItemExternalID", T.StringType()), T.StructField("ItemName", T.StringType()),
@@ -154,8 +154,6 @@ def benefit_zero_fill(t: Tables, as_of: dt.date, lang: str, item_type: str, pref
     pop = distinct_assignments(t.assignments.where(
         valid_on(as_of) & (F.col("primary_flag") == "Y") & (F.col("effective_latest_change") == "Y")
     )).select("assignment_id", "person_id")
-    pairs = pop.select("assignment_id", "person_id", F.explode(cat_col).alias("c")).select(
-        "assignment_id", "person_id", "c.*")
 
     first, last = month_bounds(as_of)
     # Only whether an element had a result counts here, so the results' own keys are not needed.
@@ -169,9 +167,13 @@ def benefit_zero_fill(t: Tables, as_of: dt.date, lang: str, item_type: str, pref
         groups,
         (F.col("element_type_id") == F.col("_el"))
         & (F.col("process_sub_date") >= F.col("_gs")) & (F.col("process_sub_date") <= F.col("_ge")),
-    ).select(F.col("asg_assignment_id").alias("_a"), "_g").distinct()
-    zero = pairs.join(charged, (F.col("assignment_id") == F.col("_a")) & (F.col("object_group_id") == F.col("_g")),
-                      "left_anti")
+    ).groupBy(F.col("asg_assignment_id").alias("_a")).agg(F.collect_set("_g").alias("_charged"))
+
+    def uncharged(item: Column) -> Column:
+        return ~F.coalesce(F.array_contains("_charged", item["object_group_id"]), F.lit(False))
+
+    zero = pop.join(charged, F.col("assignment_id") == F.col("_a"), "left").select(
+        "assignment_id", "person_id", F.inline(F.filter(cat_col, uncharged)))
     numbered = zero.join(person_numbers(t.persons).withColumnRenamed("person_id", "_pn"),
                          F.col("person_id") == F.col("_pn"))
     return numbered.select(F.col("person_number").alias("EmployeeNumber"), "CategoryKey", "ItemExternalID",

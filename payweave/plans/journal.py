@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from payweave.functions.dates import fiscal_batch_id, payroll_line_memo, uk_date_text, valid_on
 from payweave.functions.numbers import AMOUNT_TYPE, fixed2_text, parse_amount
 from payweave.functions.text import split_after, split_before
-from payweave.operators.joins import results_to_assignments
+from payweave.operators.joins import few_rows, results_to_assignments
 from payweave.plans import params
 from payweave.plans.census import distinct_assignments
 from payweave.plans.payroll import GROSS_PAY, NET_PAY, Feed, balance_feeds, period_to_date_balances
@@ -152,7 +152,7 @@ def _explode_mapping(df: DataFrame, mapping: DataFrame) -> DataFrame:
     The ledger mapping is a handful of lookup rows; it is collected once and
     expanded with ``explode`` of a literal array, a narrow step per partition.
     """
-    rows = mapping.select("meaning", "Account", "Account_Internal_ID", "tag").collect()
+    rows = few_rows(mapping.select("meaning", "Account", "Account_Internal_ID", "tag"))
     arr_type = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in
                                          ("meaning", "Account", "Account_Internal_ID", "tag")]))
     arr = F.array(*[F.struct(*[F.lit(r[n]).cast("string").alias(n) for n in

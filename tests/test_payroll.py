@@ -144,5 +144,5 @@ def test_journal_reads_only_its_periods_of_ingested_results(spark, sf001, tmp_pa
         ingested = job(spark, sf001, output_path=None, results_dir=out)
         assert sorted(map(repr, ingested.collect())) == sorted(map(repr, job(spark, sf001, output_path=None).collect()))
         plan = ingested._jdf.queryExecution().executedPlan().toString()
-        scans = [line for line in plan.split("\n") if "FileScan parquet" in line and f"{out}/pay_results]" in line]
+        scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "table#" in line]
         assert scans and all("dynamicpruning" in line for line in scans), plan
