@@ -17,6 +17,8 @@ from payweave.llm.common import row_key, table
 CAPACITY = 8192
 # Documents packed together: enough to fill sequences well, few enough to search them quickly.
 WINDOW = 2048
+# Bytes of text that close a window early.
+WINDOW_BYTES = 64 << 20
 
 
 def cut(text: bytes, most: int) -> list[tuple[int, int]]:
@@ -63,14 +65,16 @@ def best_fit(items: list[tuple[int, object, object]], capacity: int) -> list[int
     return placed
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, window: int = WINDOW, cluster: Column | None = None) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, window: int = WINDOW, cluster: Column | None = None,
+         window_bytes: int = WINDOW_BYTES) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, text, source) into sequences of ``capacity`` bytes.
 
     No sequence holds two pieces of the same source or of the same cluster of duplicates; ``cluster``
     says which cluster a row is in (by default rows with equal texts are). Texts too long for a sequence
     are cut into pieces between characters, so that all text is packed. Documents are dealt out by hash,
-    which spreads sources and copies evenly, and packed ``window`` at a time, so that a task's memory
-    does not depend on the size of the corpus. Only the last few sequences of a window stay part-filled.
+    which spreads sources and copies evenly, and packed ``window`` at a time, or fewer once they have
+    ``window_bytes``, so that a task's memory depends neither on the size of the corpus nor on long texts
+    coming together. Only the last few sequences of a window stay part-filled.
 
     Null and empty texts give one piece of no bytes. A null source or cluster conflicts with nothing.
     Repeated rows are packed each time. An empty table gives an empty result. Other columns are ignored.
@@ -100,14 +104,15 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, window: int = WINDOW, cluste
         return pa.RecordBatch.from_pydict(columns), first_bin + len(seen)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, next_bin = [], TaskContext.get().partitionId() << 40
+        rows, held, next_bin = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             for row in batch.to_pylist():
                 rows.append(row)
-                if len(rows) == window:
+                held += len(row["text"])
+                if len(rows) == window or held >= window_bytes:
                     out, next_bin = packed(rows, next_bin)
                     yield out
-                    rows = []
+                    rows, held = [], 0
         if rows:
             yield packed(rows, next_bin)[0]
 

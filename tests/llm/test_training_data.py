@@ -47,6 +47,14 @@ def test_packing_is_whole_and_free_of_conflicts(docs):
     assert {i: "".join(t[k] for k in sorted(t)) for i, t in texts.items()} == want
 
 
+def test_long_texts_close_a_window(docs):
+    bins = defaultdict(set)
+    for p in packing.pack(docs, capacity=600, window=200, window_bytes=1).where("n_bytes > 0").collect():
+        bins[p.bin_id].add(p.doc_id)
+    assert all(len(ids) == 1 for ids in bins.values())
+    assert set().union(*bins.values()) == {r.doc_id for r in docs.where("text <> ''").collect()}
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     items = [(7, "a", 1), (6, "b", 2), (3, "a", 3), (3, "c", 2), (2, "d", 4)]
     assert packing.best_fit(items, 10) == [0, 1, 1, 0, 2]
