@@ -1,4 +1,4 @@
-"""Removal of passages that repeat earlier documents, by longest-previous-factor search in suffix order."""
+"""Removal of passages that repeat earlier documents, found by sorting fixed-length strings with equal marks."""
 
 from __future__ import annotations
 
