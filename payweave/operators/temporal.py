@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +61,35 @@ def version_on(d: Column) -> Column:
     return F.get(F.filter("versions", lambda v: (v["start"] <= d) & (v["end"] >= d)), F.lit(0))
 
 
+def with_version_in_force(rows: DataFrame, at: str, versions: DataFrame, keys: Sequence[str], start: str, end: str,
+                          columns: Sequence[str]) -> DataFrame:
+    """``rows`` with ``columns`` of the version of their ``keys`` that is valid on ``at``, null where none is.
+
+    For histories without overlaps: versions and rows are stacked and put in
+    order of date once, and each row takes the version that started last. The
+    job fails on a key with overlapping versions, which would make the answer
+    ambiguous. One task holds the rows of a key, so use keys that one
+    assignment or person bounds. Repeated versions count once; null keys and
+    dates match nothing.
+    """
+    matchable = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    packed, real = F.struct(*rows.columns), matchable & (F.col(start) <= F.col(end))
+    history = versions.where(real).select(
+        *keys, F.col(start).alias("_on"), F.struct(F.col(end).alias("_end"), *columns).alias("_version")).distinct()
+    dated = rows.where(matchable).select(*keys, F.col(at).alias("_on"), packed.alias("_row"))
+    stacked = history.unionByName(dated, allowMissingColumns=True)
+    earlier = Window.partitionBy(*keys).orderBy("_on", F.isnotnull("_row")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = stacked.withColumn("_before", F.last("_version", ignorenulls=True).over(earlier))
+    overlap = F.col("_before._end") >= F.col("_on")
+    name = F.concat_ws(", ", *[F.col(k).cast("string") for k in keys])
+    # One condition, so that the check runs whatever order filters are evaluated in.
+    wanted = F.when(F.isnotnull("_row"), True).when(
+        overlap, F.raise_error(F.concat(F.lit(f"overlapping versions of {', '.join(keys)} "), name)).cast("boolean")
+    ).otherwise(False)
+    found = placed.where(wanted).select("_row.*", *[F.when(overlap, F.col(f"_before.{c}")).alias(c) for c in columns])
+    return found.unionByName(rows.where(~matchable), allowMissingColumns=True)
+
+
 def assignments_as_of(assignments: DataFrame, d: dt.date | str) -> DataFrame:
     """The single version of each assignment in force on ``d``, last change of the day.
 

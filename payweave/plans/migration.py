@@ -1,9 +1,10 @@
-"""Copies of the HR tables for other systems: a checked load set for a migration, and a masked copy for testing."""
+"""HR tables for other systems: a checked load set and a comparison for migrations, and a masked copy for testing."""
 
 from __future__ import annotations
 
 import hashlib
 import secrets
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -88,6 +89,35 @@ def hr_migration_load_set_job(spark: SparkSession, base_dir: str, out_dir: str |
     return reduce(DataFrame.unionByName, found.values())
 
 
+def compare_records(old: DataFrame, new: DataFrame, table: str) -> DataFrame:
+    """Entities of ``table`` whose records differ between two systems, and the columns that changed.
+
+    An entity's record is its set of distinct rows, where null equals null. Rows
+    and values are compared by grouping both systems' on them, so partial
+    aggregates run before each shuffle and no entity's history is gathered.
+    """
+    columns = SCHEMAS[table].fieldNames()
+    sides = old.select(*columns, F.lit(False).alias("new")).unionByName(new.select(*columns, F.lit(True).alias("new")))
+    held = [F.bool_or(~F.col("new")).alias("in_old"), F.bool_or("new").alias("in_new")]
+    rows = sides.groupBy(*columns).agg(*held).withColumn("entity_id", F.col(entity_id(table)))
+    changed = F.col("in_old") != F.col("in_new")
+    entities = rows.groupBy("entity_id").agg(F.bool_or("in_old").alias("had"), F.bool_or("in_new").alias("has"),
+                                             F.bool_or(changed).alias("changed")).where("changed")
+    values = rows.join(entities.where("had and has"), "entity_id", "left_semi").select("entity_id", "in_old", "in_new", F.explode(
+        F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("v"))
+    names = (values.groupBy("entity_id", "v").agg(F.bool_or("in_old").alias("in_old"), F.bool_or("in_new").alias("in_new"))
+             .where(changed).groupBy("entity_id").agg(F.sort_array(F.collect_set("v.name")).alias("changed_columns")))
+    status = F.when(~F.col("has"), "MISSING").when(~F.col("had"), "EXTRA").otherwise("DIFFERENT")
+    return entities.join(names, "entity_id", "left").select(
+        F.lit(table).alias("table_name"), "entity_id", status.alias("status"),
+        F.coalesce("changed_columns", F.array().cast("array<string>")).alias("changed_columns"))
+
+
+def compare_systems(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+    """Missing, extra and changed HR records of a new system after a migration, over all migrated tables."""
+    return reduce(DataFrame.unionByName, (compare_records(old[table], new[table], table) for table in LOAD_ORDER))
+
+
 # Text that identifies a person, per table.
 MASKED_COLUMNS = {
     "persons": ("person_number", "first_name", "middle_name", "last_name", "preferred_first_name",
