@@ -19,6 +19,8 @@ NEAREST = 10
 QUERY_STEP = 100
 # Numbers in a block of queries that is compared with all vectors.
 BLOCK = 1_000_000
+# Vectors in one search task, about.
+TASK_BYTES = 64 << 20
 
 
 class Hashing(NamedTuple):
@@ -156,7 +158,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, tables: in
     asked = stored(asked.where(F.size("embedding") == size), "queries")
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
     hashing, sets = Hashing.drawn(size, scale, tables, hashes, width), probe_sets(hashes, probes)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() * tables * size * 8 // TASK_BYTES))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -16,6 +16,9 @@ from payweave.llm.common import connected_components, keep_rows, row_key, stored
 SEED = 42
 # Fingerprints are cut into 16 segments of 4 bits.
 SEGMENTS = 16
+# Cell entries that one task compares, about, and from which size a cell is split into blocks.
+TASK_ROWS = 4_000_000
+CROWDED = 200
 
 
 def fingerprint(text: bytes | None, words: int) -> int:
@@ -79,6 +82,30 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[moved], nodes[root[moved]]
 
 
+def close_pairs(cell: np.ndarray, bits: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of ``bits`` in the same ``cell`` that differ in at most ``max_distance`` places.
+
+    In a small cell all are compared. In a crowded one, fingerprints are compared only if they agree on
+    one of ``max_distance + 1`` blocks of bits, as near ones must; a pair may then come several times.
+    """
+    order = np.argsort(cell, kind="stable")
+    cell, bits = cell[order], bits[order]
+    edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True])
+    crowded = np.repeat(np.diff(edges) > CROWDED, np.diff(edges))
+    ends = [64 * i // (max_distance + 1) for i in range(max_distance + 2)]
+    blocks = [np.uint64((1 << end) - (1 << start)) for start, end in zip(ends, ends[1:])]
+    for some, mask in [(~crowded, np.uint64(0)), *((crowded, block) for block in blocks)]:
+        where, what = cell[some], bits[some]
+        order = np.lexsort([what & mask, where])
+        where, what = where[order], what[order]
+        at, lag = np.arange(len(where)), 1
+        while len(at := at[at + lag < len(where)]) and len(
+                at := at[(where[at] == where[at + lag]) & ((what[at] ^ what[at + lag]) & mask == 0)]):
+            near = at[np.bitwise_count(what[at] ^ what[at + lag]) <= max_distance]
+            yield what[near], what[near + lag]
+            lag += 1
+
+
 def near_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links (a, b) that connect all ``fingerprint`` values of ``distinct`` within ``max_distance`` bits.
 
@@ -102,22 +129,20 @@ def near_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
         if not parts:
             return
         cell, bits = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(cell, kind="stable")
-        cell, bits = cell[order], bits[order].view(np.uint64)
-        a, b, at, lag = [], [], np.arange(len(cell)), 1
-        while len(at := at[at + lag < len(cell)]) and len(at := at[cell[at] == cell[at + lag]]):
-            near = at[np.bitwise_count(bits[at] ^ bits[at + lag]) <= max_distance]
-            a.append(bits[near])
-            b.append(bits[near + lag])
+        a, b = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for one, other in close_pairs(cell, bits.view(np.uint64), max_distance):
+            a.append(one)
+            b.append(other)
             if sum(map(len, a)) > 1_000_000:
                 a, b = ([x] for x in forest(np.concatenate(a), np.concatenate(b)))
-            lag += 1
-        if a:
-            a, b = forest(np.concatenate(a), np.concatenate(b))
-            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
-
-    return (distinct.select("fingerprint").mapInArrow(cells, "cell long, bits long").repartition("cell")
-            .mapInArrow(compared, "a long, b long"))
+        a, b = forest(np.concatenate(a), np.concatenate(b))
+        yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+
+    entered = distinct.select("fingerprint").mapInArrow(cells, "cell long, bits long")
+    tasks = -(-distinct.count() * len(reach) // TASK_ROWS)
+    usual = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = entered.repartition(tasks, "cell") if tasks > usual else entered.repartition("cell")
+    return dealt.mapInArrow(compared, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -84,6 +85,21 @@ def test_near_links_find_all_pairs_within_the_distance(spark):
     assert links.count() == len(signed) - len(base)
 
 
+def test_crowded_cells_lose_no_pair():
+    """One set bit in each segment puts all of these in the same cell; a small cell stands beside it."""
+    draw = random.Random(7)
+    made = {sum(1 << 4 * i + draw.randrange(4) for i in range(16)) for _ in range(900)}
+    made |= {n ^ (0b11 << 4 * draw.randrange(16)) for n in list(made)[:300]}
+    bits = np.array(sorted(made), np.uint64)
+    cell = np.where(np.arange(len(bits)) < 150, 1, 2)
+    for distance in (1, 2, 3):
+        found = {frozenset((a, b)) for one, other in simhash.close_pairs(cell, bits, distance)
+                 for a, b in zip(one.tolist(), other.tolist())}
+        near = np.bitwise_count(bits[:, None] ^ bits) <= distance
+        a, b = np.nonzero(np.triu(near & (cell[:, None] == cell), 1))
+        assert found == {frozenset(p) for p in zip(bits[a].tolist(), bits[b].tolist())}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.root for r in connected_components(edges).collect()} == {0}
