@@ -1,13 +1,10 @@
-"""The version in force on a date, found in one pass, equals the dated join on histories without overlaps."""
+"""The version in force on a date, found in one pass, equals the dated join, and is one version where several overlap."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
-import pytest
-from pyspark.errors import PySparkException
-
 from payweave.operators.temporal import with_version_in_force
 
 from .frames import rows_multiset
@@ -44,8 +41,24 @@ def test_equals_the_dated_join(spark):
 
 
 def test_overlaps_fail(spark):
-    rows = spark.createDataFrame([(1, day(3))], "k int, at date")
+    """Overlapping versions do not fail the job or repeat rows: the latest-starting valid one counts."""
+    rows = spark.createDataFrame([(1, day(3)), (1, day(9)), (1, day(13))], "k int, at date")
     versions = spark.createDataFrame([(1, day(0), day(9), 1), (1, day(9), day(12), 2)], "k int, s date, e date, v int")
-    for action in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("k").collect()):
-        with pytest.raises(PySparkException, match="overlapping versions of k 1"):
-            action(found(rows, versions))
+    expected = [(1, day(3), 1), (1, day(9), 2), (1, day(13), None)]
+    assert rows_multiset(found(rows, versions).collect()) == rows_multiset(expected)
+    assert found(rows, versions).count() == 3 and found(rows, versions).select("k").collect() == [(1,)] * 3
+
+
+def test_overlapping_versions(spark):
+    """An older version is in force again once a newer one inside it has ended; ties go by the named columns."""
+    draw = random.Random(5)
+    versions = []
+    for i in range(60):
+        at = draw.randrange(20)
+        versions.append((i % 6, day(at), day(at + draw.randrange(15)), i, draw.randrange(1000)))
+    rows = [(k, day(n)) for k in range(6) for n in range(40)]
+    expected = [(k, at, max(((s, i, v) for key, s, e, i, v in versions if key == k and s <= at <= e),
+                            default=(None,))[-1]) for k, at in rows]
+    got = with_version_in_force(spark.createDataFrame(rows, "k int, at date"), "at", spark.createDataFrame(
+        versions, "k int, s date, e date, i int, v int"), ["k"], "s", "e", ["v"], then=["i"])
+    assert rows_multiset(got.collect()) == rows_multiset(expected)
