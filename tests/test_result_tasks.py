@@ -13,3 +13,7 @@ def test_tasks_are_not_merged(spark):
     once = distinct_results(results(spark))
     assert once.count() == 500
     assert once.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_results_take_more_tasks(spark):
+    assert by_run_result(results(spark), 20 * ROWS_A_TASK).rdd.getNumPartitions() == 20
