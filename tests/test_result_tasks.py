@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from payweave.plans.anomaly import pay_anomaly_scores_job
-from payweave.plans.payroll import month_over_month_pay_variance_job
+from payweave.plans.payroll import month_over_month_pay_variance_job, year_to_date_totals_job
 from payweave.sources import tables
 from payweave.sources.tables import ROWS_A_TASK, SCHEMAS, by_run_result, distinct_results
 
@@ -43,7 +43,8 @@ def twenty_people(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job, rows", [(month_over_month_pay_variance_job, 20), (pay_anomaly_scores_job, 40)])
+@pytest.mark.parametrize("job, rows", [(month_over_month_pay_variance_job, 20), (year_to_date_totals_job, 40),
+                                       (pay_anomaly_scores_job, 40)])
 def test_pay_histories_take_more_tasks_as_results_grow(spark, twenty_people, monkeypatch, job, rows):
     monkeypatch.setattr(tables, "ROWS_A_TASK", 2)
     report = job(spark, twenty_people)
